@@ -23,30 +23,36 @@ def first_by(df: DataFrame, keys: Sequence[str], order: str = "_pos") -> DataFra
     return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 
+def _first_listing(rows, key) -> dict:
+    out: dict = {}
+    for r in rows:
+        k = key(r)
+        if k not in out:
+            out[k] = r
+    return out
+
+
 def area_codes(lk: Lookups) -> DataFrame:
     """Per raw economy code: its country code, country name and economy name.
 
     Countries are country-sheet codes that are not separate economies. An economy's
-    country is the parent of its first listing; names come from first listings.
+    country is the parent of its first listing; names come from first listings. The
+    sheets are small and already loaded, so the table is derived from their rows and
+    enters the plan as a local relation.
     """
-    countries = first_by(lk.country_names, ["iso_alpha_3"]).select(
-        F.col("iso_alpha_3").alias("c_iso"), F.col("name").alias("c_name")
-    )
-    econ = first_by(lk.economies, ["economy"]).select(
-        F.col("economy").alias("code"), F.col("name").alias("e_name"), F.col("country").alias("parent")
-    )
-    plain = countries.join(econ, countries.c_iso == econ.code, "left_anti").select(
-        F.col("c_iso").alias("code"), F.col("c_iso").alias("country_iso")
-    )
-    econ_codes = econ.select("code", F.col("parent").alias("country_iso"), "e_name")
-    codes = plain.unionByName(econ_codes, allowMissingColumns=True)
-    named = codes.join(countries, codes.country_iso == countries.c_iso, "left").select(
-        "code",
-        "country_iso",
-        F.col("c_name").alias("country"),
-        F.coalesce("e_name", "c_name").alias("economy"),
-    )
-    return named
+    countries = _first_listing(lk.rows["country_names"], lambda r: r["iso_alpha_3"])
+    econ = _first_listing(lk.rows["economies"], lambda r: r["economy"])
+    data = []
+    for code in countries:
+        if code is not None and code not in econ:
+            data.append((code, code, countries[code]["name"], countries[code]["name"]))
+    for code, r in econ.items():
+        if code is None:
+            continue
+        parent = r["country"]
+        name = countries[parent]["name"] if parent in countries else None
+        data.append((code, parent, name, r["name"] if r["name"] is not None else name))
+    return lk.spark.createDataFrame(data, "code string, country_iso string, country string, economy string")
 
 
 def nth_cycle(cycle: Column | str = "cycle") -> Column:
@@ -130,32 +136,18 @@ def normalize_ids(records: DataFrame, rules: dict = presets.ID_RULES) -> DataFra
 
 def subnation_codes(lk: Lookups) -> DataFrame:
     """The sub-national sheet as one row per (country, cycle, raw code), first listing wins."""
-    stacked = lk.subnations.unpivot(
-        ["country_iso", "region_iso", "subnation", "_pos"],
-        [f"c{c}" for c in CYCLES],
-        "cycle_col",
-        "subnatio",
-    ).select(
-        "country_iso",
-        "region_iso",
-        "subnation",
-        F.substring("cycle_col", 2, 4).cast("int").alias("cycle"),
-        "subnatio",
-        "_pos",
-    )
-    return stacked
+    seen: dict = {}
+    for r in lk.rows["subnations"]:
+        for c in CYCLES:
+            code = r[f"c{c}"]
+            if code is not None and (r["country_iso"], c, code) not in seen:
+                seen[(r["country_iso"], c, code)] = (r["country_iso"], c, code, r["subnation"])
+    return lk.spark.createDataFrame(list(seen.values()), "_s_country string, _s_cycle int, _s_code string, _s_name string")
 
 
 def resolve_subnation(records: DataFrame, lk: Lookups, prefixes=presets.STRATUM_SUBNATION_PREFIXES) -> DataFrame:
     """Name the sub-national area from the raw code, then correct it by stratum prefix."""
-    codes = first_by(
-        subnation_codes(lk).where(F.col("subnatio").isNotNull()), ["country_iso", "cycle", "subnatio"]
-    ).select(
-        F.col("country_iso").alias("_s_country"),
-        F.col("cycle").alias("_s_cycle"),
-        F.col("subnatio").alias("_s_code"),
-        F.col("subnation").alias("_s_name"),
-    )
+    codes = subnation_codes(lk)
     joined = records.drop("subnation").join(
         F.broadcast(codes),
         (F.col("country_iso") == F.col("_s_country"))
@@ -229,10 +221,9 @@ def region_fallback(records: DataFrame, counts: DataFrame | None = None, suffix:
 
 def region_codes(lk: Lookups) -> DataFrame:
     """Region name -> region code, from sheet rows with code, country and name set."""
-    return first_by(
-        lk.subnations.where("country_iso is not null and region_iso is not null and subnation is not null"),
-        ["subnation"],
-    ).select(F.col("subnation").alias("_g_name"), F.col("region_iso").alias("_g_iso"))
+    rows = [r for r in lk.rows["subnations"] if r["country_iso"] is not None and r["region_iso"] is not None and r["subnation"] is not None]
+    first = _first_listing(rows, lambda r: r["subnation"])
+    return lk.spark.createDataFrame([(k, r["region_iso"]) for k, r in first.items()], "_g_name string, _g_iso string")
 
 
 def build_uids(records: DataFrame, lk: Lookups) -> DataFrame:

@@ -123,22 +123,20 @@ def offset_fit_columns(y: str, x: str) -> list[Column]:
     return [F.avg(d).alias("offset"), F.stddev_samp(d).alias("offset_sigma")]
 
 
-def codebook(df: DataFrame) -> DataFrame:
-    """One row per column: type, rows, non-NULL count and numeric range.
+NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
-    A single aggregation computes every column's count, minimum and maximum.
-    """
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+
+def _codebook_chunk(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
+    for f in fields:
         aggs.append(F.count(F.col(f"`{f.name}`")).alias(f"n::{f.name}"))
-        if isinstance(f.dataType, numeric):
+        if isinstance(f.dataType, NUMERIC_TYPES):
             aggs.append(F.min(F.col(f"`{f.name}`")).cast("double").alias(f"lo::{f.name}"))
             aggs.append(F.max(F.col(f"`{f.name}`")).cast("double").alias(f"hi::{f.name}"))
-    row = df.agg(*aggs)
+    row = df.select(*[F.col(f"`{f.name}`") for f in fields]).agg(*aggs)
     entries = []
-    for f in df.schema.fields:
-        isnum = isinstance(f.dataType, numeric)
+    for f in fields:
+        isnum = isinstance(f.dataType, NUMERIC_TYPES)
         entries.append(
             F.struct(
                 F.lit(f.name).alias("column"),
@@ -152,6 +150,21 @@ def codebook(df: DataFrame) -> DataFrame:
     return row.select(F.inline(F.array(*entries)))
 
 
+def codebook(df: DataFrame, chunk: int = 40) -> DataFrame:
+    """One row per column: type, rows, non-NULL count and numeric range.
+
+    Columns are summarized in chunks; each chunk is one aggregation over a scan pruned
+    to its columns, which keeps generated code small for very wide tables while
+    reading each column once.
+    """
+    fields = list(df.schema.fields)
+    out = None
+    for start in range(0, len(fields), chunk):
+        part = _codebook_chunk(df, fields[start : start + chunk])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def group_means(df: DataFrame, key: str, values: Sequence[str], count_name: str, names: Sequence[str]) -> DataFrame:
     """Per key: row count and unweighted means of ``values`` (NULL skipped)."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name), *[F.avg(v).alias(n) for v, n in zip(values, names)])

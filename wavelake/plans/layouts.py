@@ -18,7 +18,6 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wavelake.sources.tables import LOOKUP_SCHEMAS, Lookups, load_lookups, table_path
 
@@ -81,14 +80,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _MEMO: dict[tuple, object] = {}
 
 
-def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``build()`` to ``path`` once (atomically by rename) and read it back."""
+def materialize(
+    spark: SparkSession,
+    path: str,
+    build: Callable[[], DataFrame],
+    partition_by: tuple[str, ...] = (),
+    write: Callable[[DataFrame, str], None] | None = None,
+) -> DataFrame:
+    """Write ``build()`` to ``path`` once (atomically by rename) and read it back.
+
+    ``write`` replaces the default writer (zstd Parquet, optionally partitioned).
+    """
     if not path_exists(spark, f"{path}/_SUCCESS"):
         tmp = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
-        writer = build().write.mode("overwrite").option("compression", "zstd")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(tmp)
+        if write is not None:
+            write(build(), tmp)
+        else:
+            writer = build().write.mode("overwrite").option("compression", "zstd")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(tmp)
         fs, src = _fs(spark, tmp)
         _, dst = _fs(spark, path)
         if not fs.exists(dst):
@@ -164,6 +175,18 @@ class Survey:
 
         return reshape.pivot_plausible_values(self.wide, self.scales)
 
+    @cached_property
+    def stored_long(self) -> DataFrame:
+        """The long layout written to disk (partitioned by cycle)."""
+        return materialize(self.spark, self.layout_path("long"), lambda: self.long, ("cycle",))
+
+    @cached_property
+    def published_wide(self) -> DataFrame:
+        """The wide layout as published: folders per cycle, country and region, zstd level 10."""
+        from wavelake.sinks import writers
+
+        return materialize(self.spark, self.layout_path("wide_published"), lambda: self.wide, write=writers.write_partitioned)
+
     @cached_property
     def scales(self) -> list[str]:
         from wavelake.plans import harmonize
@@ -188,5 +211,9 @@ class Survey:
 
         return imputation.status_layout(self)
 
-    def in_cycles(self, df: DataFrame, cycles) -> DataFrame:
-        return df.where(F.col("cycle").isin(list(cycles)))
+    _FOLDERS = {"stored_long": "long", "published_wide": "wide_published"}
+
+    def built_path(self, name: str) -> str:
+        """Folder of a layout, building it first when needed."""
+        getattr(self, name)
+        return self.layout_path(self._FOLDERS.get(name, name))
