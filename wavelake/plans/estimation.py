@@ -49,33 +49,58 @@ def regression_sums(rows: DataFrame, groups: Sequence[str], outcome: str, predic
     return base.groupBy(*groups, "i", "replicate").agg(*aggs)
 
 
+def _closed_form(sums: DataFrame, groups: Sequence[str], terms: Sequence[str]) -> DataFrame:
+    """Solve 1x1 and 2x2 systems as column expressions (no Python)."""
+    keys = [*groups, "i", F.col("replicate").cast("int").alias("replicate")]
+    if len(terms) == 1:
+        beta = [F.try_divide(F.col("_xy0"), F.col("_xx0_0"))]
+    else:
+        det = F.col("_xx0_0") * F.col("_xx1_1") - F.col("_xx0_1") * F.col("_xx0_1")
+        scale = F.abs(F.col("_xx0_0") * F.col("_xx1_1"))
+        singular = (det == 0) | (F.abs(det) <= F.lit(1e-12) * scale)
+        b0 = (F.col("_xx1_1") * F.col("_xy0") - F.col("_xx0_1") * F.col("_xy1")) / det
+        b1 = (F.col("_xx0_0") * F.col("_xy1") - F.col("_xx0_1") * F.col("_xy0")) / det
+        beta = [F.when(~singular, b0), F.when(~singular, b1)]
+    entries = F.array(*[F.struct(F.lit(t).alias("term"), b.cast("double").alias("estimate")) for t, b in zip(terms, beta)])
+    return sums.select(*keys, F.inline(entries), F.col("n").cast("long").alias("n"))
+
+
 def solve_sums(sums: DataFrame, groups: Sequence[str], terms: Sequence[str]) -> DataFrame:
-    """Solve the normal equations of each row; a singular system gives NULL estimates."""
+    """Solve the normal equations of each row; a singular system gives NULL estimates.
+
+    One or two terms are solved in closed form on the JVM; larger systems are solved
+    in vectorized NumPy batches (one small k x k system per row).
+    """
     k = len(terms)
+    if k <= 2:
+        return _closed_form(sums, groups, terms)
     schema = T.StructType(
         [sums.schema[g] for g in groups]
         + [T.StructField("i", T.IntegerType()), T.StructField("replicate", T.IntegerType()), T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()), T.StructField("n", T.LongType())]
     )
+    names = [f.name for f in schema.fields]
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for d in pdf.to_dict("records"):
-                xtx = np.empty((k, k))
-                xty = np.empty(k)
-                for a in range(k):
-                    xty[a] = d[f"_xy{a}"]
-                    for b in range(a, k):
-                        xtx[a, b] = xtx[b, a] = d[f"_xx{a}_{b}"]
-                try:
-                    if np.linalg.matrix_rank(xtx) < k:
-                        raise np.linalg.LinAlgError("singular")
-                    beta = np.linalg.solve(xtx, xty)
-                except np.linalg.LinAlgError:
-                    beta = [None] * k
-                for t, b in zip(terms, beta):
-                    out.append({**{g: d[g] for g in groups}, "i": int(d["i"]), "replicate": int(d["replicate"]), "term": t, "estimate": None if b is None else float(b), "n": int(d["n"])})
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+            rows = len(pdf)
+            xtx = np.empty((rows, k, k))
+            xty = np.empty((rows, k))
+            for a in range(k):
+                xty[:, a] = pdf[f"_xy{a}"].to_numpy(dtype=float)
+                for b in range(a, k):
+                    xtx[:, a, b] = xtx[:, b, a] = pdf[f"_xx{a}_{b}"].to_numpy(dtype=float)
+            ok = np.linalg.matrix_rank(xtx) == k
+            beta = np.full((rows, k), np.nan)
+            if ok.any():
+                beta[ok] = np.linalg.solve(xtx[ok], xty[ok][..., None])[..., 0]
+            out = pd.DataFrame({g: np.repeat(pdf[g].to_numpy(), k) for g in groups})
+            out["i"] = np.repeat(pdf["i"].to_numpy(dtype=int), k)
+            out["replicate"] = np.repeat(pdf["replicate"].to_numpy(dtype=int), k)
+            out["term"] = np.tile(np.array(terms, dtype=object), rows)
+            est = beta.reshape(-1)
+            out["estimate"] = pd.Series(est).where(~np.isnan(est), None)
+            out["n"] = np.repeat(pdf["n"].to_numpy(dtype=int), k)
+            yield out[names]
 
     return sums.mapInPandas(solve, schema)
 
