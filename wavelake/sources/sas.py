@@ -1,0 +1,73 @@
+"""Ingest re-issued index files delivered in a statistical-package format, one per cycle.
+
+Files are listed and read by Spark (``binaryFile``), so each file is decoded by one
+task on an executor and files decode in parallel. The decoder is an argument: by
+default pandas' SAS reader (sas7bdat or xport, from the extension). Each file's
+cycle comes from its name through a pattern. Only the index columns are kept.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("cycle", T.IntegerType()),
+        T.StructField("cnt", T.StringType()),
+        T.StructField("schoolid", T.StringType()),
+        T.StructField("stidstd", T.StringType()),
+        T.StructField("escs_trend", T.DoubleType()),
+    ]
+)
+CYCLE_PATTERN = r"(20\d\d)"
+
+
+def read_sas_bytes(content: bytes, path: str) -> pd.DataFrame:
+    fmt = "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+    return pd.read_sas(io.BytesIO(content), format=fmt, encoding="latin-1")
+
+
+def _text(v) -> str | None:
+    if v is None or (isinstance(v, float) and pd.isna(v)):
+        return None
+    if isinstance(v, float) and v.is_integer():
+        return str(int(v))
+    return str(v).strip()
+
+
+def scan_sas(
+    spark: SparkSession,
+    paths: str | list[str],
+    *,
+    decoder: Callable[[bytes, str], pd.DataFrame] = read_sas_bytes,
+    cycle_pattern: str = CYCLE_PATTERN,
+) -> DataFrame:
+    """Rows (cycle, cnt, schoolid, stidstd, escs_trend) from every file under ``paths``."""
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    names = [f.name for f in INDEX_SCHEMA.fields]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                found = re.search(cycle_pattern, path.rsplit("/", 1)[-1])
+                cycle = int(found.group(1)) if found else None
+                table = decoder(bytes(content), path)
+                table.columns = [c.lower() for c in table.columns]
+                out = pd.DataFrame(
+                    {
+                        "cycle": cycle,
+                        "cnt": [_text(v) for v in table.get("cnt", [])],
+                        "schoolid": [_text(v) for v in table.get("schoolid", [])],
+                        "stidstd": [_text(v) for v in table.get("stidstd", [])],
+                        "escs_trend": pd.to_numeric(table.get("escs_trend", pd.Series(dtype=float)), errors="coerce"),
+                    }
+                )
+                yield out[names]
+
+    return files.mapInPandas(decode, INDEX_SCHEMA)
