@@ -126,43 +126,40 @@ def offset_fit_columns(y: str, x: str) -> list[Column]:
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def _codebook_chunk(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in fields:
-        aggs.append(F.count(F.col(f"`{f.name}`")).alias(f"n::{f.name}"))
-        if isinstance(f.dataType, NUMERIC_TYPES):
-            aggs.append(F.min(F.col(f"`{f.name}`")).cast("double").alias(f"lo::{f.name}"))
-            aggs.append(F.max(F.col(f"`{f.name}`")).cast("double").alias(f"hi::{f.name}"))
-    row = df.select(*[F.col(f"`{f.name}`") for f in fields]).agg(*aggs)
-    entries = []
-    for f in fields:
-        isnum = isinstance(f.dataType, NUMERIC_TYPES)
-        entries.append(
-            F.struct(
-                F.lit(f.name).alias("column"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col("_rows").alias("rows"),
-                F.col(f"`n::{f.name}`").alias("non_null"),
-                (F.col(f"`lo::{f.name}`") if isnum else F.lit(None).cast("double")).alias("min_value"),
-                (F.col(f"`hi::{f.name}`") if isnum else F.lit(None).cast("double")).alias("max_value"),
-            )
-        )
-    return row.select(F.inline(F.array(*entries)))
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def codebook(df: DataFrame, chunk: int = 40) -> DataFrame:
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+
+
+def codebook(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, non-NULL count and numeric range.
 
-    Columns are summarized in chunks; each chunk is one aggregation over a scan pruned
-    to its columns, which keeps generated code small for very wide tables while
-    reading each column once.
+    One global aggregation computes every column's count, minimum and maximum (a
+    single pass over the data); it is written as SQL text so that planning stays cheap
+    for tables with hundreds of columns.
     """
-    fields = list(df.schema.fields)
-    out = None
-    for start in range(0, len(fields), chunk):
-        part = _codebook_chunk(df, fields[start : start + chunk])
-        out = part if out is None else out.unionByName(part)
-    return out
+    aggs = ["count(1) AS _rows"]
+    entries = []
+    for i, f in enumerate(df.schema.fields):
+        isnum = isinstance(f.dataType, NUMERIC_TYPES)
+        aggs.append(f"count({_q(f.name)}) AS _n{i}")
+        if isnum:
+            aggs.append(f"CAST(min({_q(f.name)}) AS DOUBLE) AS _lo{i}")
+            aggs.append(f"CAST(max({_q(f.name)}) AS DOUBLE) AS _hi{i}")
+        lo = f"_lo{i}" if isnum else "CAST(NULL AS DOUBLE)"
+        hi = f"_hi{i}" if isnum else "CAST(NULL AS DOUBLE)"
+        entries.append(
+            f"named_struct('column', {_lit(f.name)}, 'data_type', {_lit(f.dataType.simpleString())}, "
+            f"'rows', _rows, 'non_null', _n{i}, 'min_value', {lo}, 'max_value', {hi})"
+        )
+    row = df.selectExpr(*aggs)
+    return row.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def group_means(df: DataFrame, key: str, values: Sequence[str], count_name: str, names: Sequence[str]) -> DataFrame:

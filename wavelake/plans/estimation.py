@@ -168,35 +168,40 @@ def math_escs_gradient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_mean_scores(spark: SparkSession, folder: str, level: str = "country") -> DataFrame:
-    """Mean score per cycle, area and scale over plausible values, with BRR and between-draw variance."""
+    """Mean score per cycle, area and scale over plausible values, with BRR and between-draw variance.
+
+    The wide rows are stacked to one row per (student, scale, draw) inside the scan's
+    pipeline; per (cycle, area, scale, draw) one aggregation sums w·pv and w for the
+    final and all 80 replicate weights of the scale's domain. Expressions are built as
+    SQL text, which keeps planning of the 160-odd aggregates cheap.
+    """
     s = jobs.survey(spark, folder)
-    scales = [sc for sc in jobs.harmonize.scale_rows(s.lookups)]
-    wide = s.wide
-    draws = []
-    for sc in scales:
-        for k in range(1, presets.MAX_PLAUSIBLE_VALUES + 1):
-            draws.append(F.struct(F.lit(sc["scale"]).alias("scale"), F.lit(sc["domain"]).alias("domain"), F.lit(k).alias("k"), F.col(f"pv{k}{sc['scale']}").alias("pv")))
-    stacked = wide.select("cycle", F.col(level).alias("area"), *[c for c in wide.columns if c.startswith("w_")], F.inline(F.array(*draws)))
-    stacked = stacked.where(F.col("pv").isNotNull())
-
-    def weight(r: int) -> F.Column:
+    scales = jobs.harmonize.scale_rows(s.lookups)
+    draws = ", ".join(
+        f"named_struct('scale', '{sc['scale']}', 'domain', '{sc['domain']}', 'k', {k}, 'pv', `pv{k}{sc['scale']}`)"
+        for sc in scales
+        for k in range(1, presets.MAX_PLAUSIBLE_VALUES + 1)
+    )
+    weights = [c for c in s.wide.columns if c.startswith("w_")]
+    stacked = s.wide.selectExpr("cycle", f"`{level}` AS area", *[f"`{w}`" for w in weights], f"inline(array({draws}))").where("pv IS NOT NULL")
+
+    def weight(r: int) -> str:
         name = "final" if r == 0 else f"r{r}"
-        expr = None
-        for d in presets.DOMAINS:
-            c = F.col("domain") == d
-            expr = F.when(c, F.col(f"w_{d}_student_{name}")) if expr is None else expr.when(c, F.col(f"w_{d}_student_{name}"))
-        return expr
+        branches = " ".join(f"WHEN domain = '{d}' THEN w_{d}_student_{name}" for d in presets.DOMAINS)
+        return f"CASE {branches} END"
 
-    ws = [weight(r) for r in range(presets.REPLICATES + 1)]
     aggs = []
-    for r, w in enumerate(ws):
-        aggs.append(F.sum(w * F.col("pv")).alias(f"_sx{r}"))
-        aggs.append(F.sum(F.when(w.isNotNull(), w)).alias(f"_sw{r}"))
-    aggs.append(F.sum(F.when(ws[0].isNotNull(), F.lit(1))).alias("_n"))
-    per_k = stacked.groupBy("cycle", "area", "scale", "k").agg(*aggs)
-    theta = [F.try_divide(F.col(f"_sx{r}"), F.col(f"_sw{r}")) for r in range(presets.REPLICATES + 1)]
-    ss = sum(((t - theta[0]) ** 2 for t in theta[1:]), F.lit(0.0))
-    per_k = per_k.select("cycle", "area", "scale", "k", theta[0].alias("_t0"), (ss / F.lit(BRR_DENOMINATOR)).alias("_u"), F.when(F.col("k") == 1, F.col("_n")).alias("_n1"))
+    for r in range(presets.REPLICATES + 1):
+        w = weight(r)
+        aggs.append(f"sum(({w}) * pv) AS _sx{r}")
+        aggs.append(f"sum({w}) AS _sw{r}")
+    aggs.append(f"sum(CASE WHEN ({weight(0)}) IS NOT NULL THEN 1 END) AS _n")
+    per_k = stacked.groupBy("cycle", "area", "scale", "k").agg(*[F.expr(a) for a in aggs])
+    theta = [f"try_divide(_sx{r}, _sw{r})" for r in range(presets.REPLICATES + 1)]
+    ss = " + ".join(f"pow({t} - {theta[0]}, 2)" for t in theta[1:])
+    per_k = per_k.selectExpr(
+        "cycle", "area", "scale", "k", f"{theta[0]} AS _t0", f"({ss}) / {BRR_DENOMINATOR} AS _u", "CASE WHEN k = 1 THEN _n END AS _n1"
+    )
     m = F.when(F.col("cycle") >= 2015, F.lit(10)).otherwise(F.lit(5))
     out = per_k.groupBy("cycle", "area", "scale").agg(
         F.avg("_t0").alias("estimate"), F.avg("_u").alias("sampling_variance"), F.var_samp("_t0").alias("imputation_variance"), F.max("_n1").alias("n_students")
@@ -206,4 +211,3 @@ def country_mean_scores(spark: SparkSession, folder: str, level: str = "country"
     return out.select(
         "cycle", "area", "scale", "m", F.col("n_students").cast("long").alias("n_students"), "estimate", "sampling_variance", "imputation_variance", total.alias("total_variance"), F.sqrt(total).alias("se")
     )
-

@@ -170,15 +170,52 @@ class Lookups:
         raise AttributeError(name)
 
 
+def _sheet_rows_as_json(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    schema = LOOKUP_SCHEMAS[name]
+    path = table_path(folder, name)
+    if path.endswith(".csv"):
+        raw = read_csv(spark, path, schema).select("*", F.col("_metadata.file_path").alias("_file"))
+        raw = raw.withColumn("_row", F.monotonically_increasing_id())
+    else:
+        raw = read_table(spark, folder, name, with_order=True)
+    typed = _declared(raw, schema)
+    fields = [f.name for f in T._parse_datatype_string(schema).fields]
+    return typed.select(
+        F.lit(name).alias("sheet"),
+        "_file",
+        "_row",
+        F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"}).alias("json"),
+    ).limit(LOOKUP_ROW_CAP + 1)
+
+
 def load_lookups(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None) -> Lookups:
-    """Load lookup sheets from ``folder`` with declared types."""
+    """Load lookup sheets from ``folder`` with declared types, all in one Spark job.
+
+    Each sheet is capped at ``LOOKUP_ROW_CAP`` rows; a larger sheet is rejected.
+    """
+    import json
+
+    names = names or tuple(LOOKUP_SCHEMAS)
+    parts = [_sheet_rows_as_json(spark, folder, n) for n in names]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    collected: dict[str, list] = {n: [] for n in names}
+    for r in stacked.collect():
+        collected[r["sheet"]].append((r["_file"], r["_row"], r["json"]))
     out = Lookups(spark)
-    for name in names or tuple(LOOKUP_SCHEMAS):
-        struct, rows = read_lookup_rows(spark, folder, name)
+    for name in names:
+        entries = sorted(collected[name], key=lambda e: (e[0], e[1]))
+        if len(entries) > LOOKUP_ROW_CAP:
+            raise ValueError(f"lookup sheet {name} has more than {LOOKUP_ROW_CAP} rows")
+        struct = T._parse_datatype_string(LOOKUP_SCHEMAS[name])
+        rows = []
+        for _, _, text in entries:
+            values = json.loads(text)
+            rows.append(T.Row(**{f.name: values.get(f.name) for f in struct.fields}))
         schema = T.StructType(list(struct.fields) + [T.StructField("_pos", T.IntegerType(), False)])
-        data = [tuple(r) + (i,) for i, r in enumerate(rows)]
         out.rows[name] = rows
-        out.frames[name] = spark.createDataFrame(data, schema)
+        out.frames[name] = spark.createDataFrame([tuple(r) + (i,) for i, r in enumerate(rows)], schema)
     return out
 
 

@@ -44,30 +44,51 @@ def _raw_name(aliases: Mapping, cycle: int) -> str | None:
     return aliases[cycle] if cycle in aliases else aliases.get("default")
 
 
-def _aliased(df: DataFrame, canonical: str, aliases: Mapping, cycles: Sequence[int], dtype: str) -> Column:
-    """One canonical column over the cycles a delivery holds, cast to ``dtype``."""
+_TYPES: dict[int, dict[str, str]] = {}
+
+
+def _types(df: DataFrame) -> dict[str, str]:
+    """Column name -> type name of a delivery, fetched from the JVM once per DataFrame."""
+    key = id(df)
+    cached = _TYPES.get(key)
+    if cached is None or cached.get("\0df") is not df:
+        cached = {f.name: f.dataType.typeName() for f in df.schema.fields}
+        cached["\0df"] = df
+        _TYPES[key] = cached
+    return cached
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _aliased_sql(types: Mapping[str, str], canonical: str, aliases: Mapping, cycles: Sequence[int], dtype: str) -> str:
+    """SQL text of one canonical column over the cycles a delivery holds, cast to ``dtype``.
+
+    Built as text and parsed once on the JVM, which keeps planning of wide projections
+    (hundreds of columns) cheap.
+    """
     by_cycle: dict[str | None, list[int]] = {}
     for c in cycles:
         raw = _raw_name(aliases, c)
-        if raw is not None and raw not in df.columns:
+        if raw is not None and raw not in types:
             raise ValueError(f"column {raw!r} for {canonical!r} in cycle {c} is absent from the delivery")
         by_cycle.setdefault(raw, []).append(c)
 
-    def typed(raw: str | None) -> Column:
+    def typed(raw: str | None) -> str:
         if raw is None:
-            return F.lit(None).cast(dtype)
-        src = F.col(raw)
-        if dtype == "string" and df.schema[raw].dataType.typeName() in ("double", "float"):
-            return whole_number_text(src)
-        return src.cast(dtype)
+            return f"CAST(NULL AS {dtype})"
+        src = _q(raw)
+        if dtype == "string" and types[raw] in ("double", "float"):
+            return f"CASE WHEN {src} = floor({src}) THEN CAST(CAST({src} AS BIGINT) AS STRING) ELSE CAST({src} AS STRING) END"
+        return f"CAST({src} AS {dtype})"
 
     if len(by_cycle) == 1:
-        return typed(next(iter(by_cycle))).alias(canonical)
-    expr = None
-    for raw, cs in by_cycle.items():
-        cond = F.col("cycle").isin(cs)
-        expr = F.when(cond, typed(raw)) if expr is None else expr.when(cond, typed(raw))
-    return expr.alias(canonical)
+        return f"{typed(next(iter(by_cycle)))} AS {_q(canonical)}"
+    branches = " ".join(
+        f"WHEN cycle IN ({', '.join(str(c) for c in cs)}) THEN {typed(raw)}" for raw, cs in by_cycle.items()
+    )
+    return f"CASE {branches} END AS {_q(canonical)}"
 
 
 def _alias_table() -> dict[str, Mapping]:
@@ -76,52 +97,56 @@ def _alias_table() -> dict[str, Mapping]:
 
 def select_aliased(delivery: DataFrame, cycles: Sequence[int]) -> DataFrame:
     """Identifier columns of one delivery under canonical names, values unchanged."""
-    cols = [F.col("cycle").cast("int").alias("cycle")]
-    cols += [_aliased(delivery, c, presets.IDENTIFIER_ALIASES[c], cycles, "string") for c in IDENTIFIER_COLUMNS]
-    return delivery.select(*cols)
+    types = _types(delivery)
+    cols = ["CAST(cycle AS INT) AS cycle"]
+    cols += [_aliased_sql(types, c, presets.IDENTIFIER_ALIASES[c], cycles, "string") for c in IDENTIFIER_COLUMNS]
+    return delivery.selectExpr(*cols)
 
 
-def _stacked_columns(delivery: DataFrame, cycles: Sequence[int]) -> list[Column]:
+def _stacked_sql(delivery: DataFrame, cycles: Sequence[int]) -> list[str]:
     aliases = _alias_table()
-    cols = [F.col("cycle").cast("int").alias("cycle")]
+    types = _types(delivery)
+    cols = ["CAST(cycle AS INT) AS cycle"]
     for name, dtype in STACKED_COLUMNS[1:]:
-        cols.append(_aliased(delivery, name, aliases[name], cycles, dtype))
+        cols.append(_aliased_sql(types, name, aliases[name], cycles, dtype))
     return cols
 
 
-def final_weight_columns(delivery: DataFrame, cycles: Sequence[int]) -> list[Column]:
+def final_weight_sql(delivery: DataFrame, cycles: Sequence[int]) -> list[str]:
     """Canonical final weights ``w_{domain}_student_final``."""
+    types = _types(delivery)
     cols = []
     for domain in presets.DOMAINS:
         final = {c: presets.raw_weight_columns(c, domain)[0] for c in cycles}
-        cols.append(_aliased(delivery, f"w_{domain}_student_final", final, cycles, "double"))
+        cols.append(_aliased_sql(types, f"w_{domain}_student_final", final, cycles, "double"))
     return cols
 
 
-def measure_columns(delivery: DataFrame, cycles: Sequence[int], scales: Sequence[Mapping]) -> list[Column]:
+def measure_sql(delivery: DataFrame, cycles: Sequence[int], scales: Sequence[Mapping]) -> list[str]:
     """Canonical plausible values ``pv{k}{scale}`` and replicate weights.
 
     ``scales`` are domain_suffixes rows: ``scale`` and the raw suffix per cycle ``c{year}``.
     Draws beyond a cycle's count, and scales a cycle did not test, are NULL.
     """
-    cols: list[Column] = []
+    types = _types(delivery)
+    cols: list[str] = []
     for sc in scales:
         for k in range(1, presets.MAX_PLAUSIBLE_VALUES + 1):
             aliases = {}
             for c in cycles:
                 suffix = sc.get(f"c{c}")
                 aliases[c] = f"pv{k}{suffix}" if suffix is not None and k <= presets.plausible_values(c) else None
-            cols.append(_aliased(delivery, f"pv{k}{sc['scale']}", aliases, cycles, "double"))
+            cols.append(_aliased_sql(types, f"pv{k}{sc['scale']}", aliases, cycles, "double"))
     for domain in presets.DOMAINS:
         for r in range(presets.REPLICATES):
             rep = {c: presets.raw_weight_columns(c, domain)[1][r] for c in cycles}
-            cols.append(_aliased(delivery, f"w_{domain}_student_r{r + 1}", rep, cycles, "double"))
+            cols.append(_aliased_sql(types, f"w_{domain}_student_r{r + 1}", rep, cycles, "double"))
     return cols
 
 
 def stack_waves(deliveries: Mapping[str, tuple[DataFrame, Sequence[int]]]) -> DataFrame:
     """Stack deliveries by canonical name with explicit types (identifiers and covariates)."""
-    parts = [df.select(*_stacked_columns(df, cycles)) for df, cycles in deliveries.values()]
+    parts = [df.selectExpr(*_stacked_sql(df, cycles)) for df, cycles in deliveries.values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -133,18 +158,19 @@ RECORD_META = (*LOCATOR, "_digest")
 """Columns that locate a raw record: delivery index, file path and row within the file."""
 
 
-def _locator(i: int, df: DataFrame) -> list[Column]:
+def _locator_sql(i: int, df: DataFrame) -> list[str]:
+    types = _types(df)
     return [
-        F.lit(i).alias("_delivery"),
-        (F.col("_file") if "_file" in df.columns else F.lit(None).cast("string")).alias("_file"),
-        (F.col("_row") if "_row" in df.columns else F.lit(None).cast("long")).alias("_row"),
+        f"{i} AS _delivery",
+        "_file" if "_file" in types else "CAST(NULL AS STRING) AS _file",
+        "_row" if "_row" in types else "CAST(NULL AS BIGINT) AS _row",
     ]
 
 
-def record_digest(df: DataFrame) -> Column:
-    """A digest of the whole raw record (every delivered column): equal for exact repeats."""
-    raw = [F.col(f"`{c}`") for c in df.columns if c not in ("_file", "_row")]
-    return F.sha2(F.to_json(F.struct(*raw)), 256)
+def record_digest_sql(df: DataFrame) -> str:
+    """SQL of a digest of the whole raw record (every delivered column): equal for exact repeats."""
+    raw = ", ".join(_q(c) for c in _types(df) if c not in ("_file", "_row", "\0df"))
+    return f"sha2(to_json(struct({raw})), 256)"
 
 
 def canonical_records(deliveries: Mapping[str, tuple[DataFrame, Sequence[int]]]) -> DataFrame:
@@ -157,9 +183,9 @@ def canonical_records(deliveries: Mapping[str, tuple[DataFrame, Sequence[int]]])
     """
     parts = []
     for i, (df, cycles) in enumerate(deliveries.values()):
-        digest = F.concat(F.lit(f"{i}:"), record_digest(df)).alias("_digest")
-        cols = _stacked_columns(df, cycles) + final_weight_columns(df, cycles) + _locator(i, df) + [digest]
-        parts.append(df.select(*cols))
+        digest = f"concat('{i}:', {record_digest_sql(df)}) AS _digest"
+        cols = _stacked_sql(df, cycles) + final_weight_sql(df, cycles) + _locator_sql(i, df) + [digest]
+        parts.append(df.selectExpr(*cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -170,7 +196,7 @@ def measure_records(deliveries: Mapping[str, tuple[DataFrame, Sequence[int]]], s
     """Per raw record: its locator and canonical plausible values and replicate weights."""
     parts = []
     for i, (df, cycles) in enumerate(deliveries.values()):
-        parts.append(df.select(*_locator(i, df), *measure_columns(df, cycles, scales)))
+        parts.append(df.selectExpr(*_locator_sql(i, df), *measure_sql(df, cycles, scales)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
