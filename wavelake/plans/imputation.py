@@ -54,8 +54,9 @@ def plan_table(s: Survey, quality: int = 50) -> DataFrame:
 
 
 def _model_rows(s: Survey) -> DataFrame:
-    cols = ["student_uid", "i", "cycle", "country", "economy", "region", *[c for c in SCALES_IN_LONG if c in s.scales], *presets.IMPUTATION_COVARIATES]
-    return s.long.select(*cols)
+    scales = [c for c in SCALES_IN_LONG if c in s.scales]
+    cols = ["student_uid", "i", "cycle", "country", "economy", "region", *scales, *presets.IMPUTATION_COVARIATES]
+    return s.long_of(scales, cols).select(*cols)
 
 
 def imputed_rows(s: Survey) -> DataFrame:
@@ -130,7 +131,7 @@ def imputation_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["cycle", "country", "region"]
     layouts = {
         "wide": s.wide.select(*keys, "escs", F.col("w_literacy_student_final").alias("_w")),
-        "long": s.long.select(*keys, "escs", F.col("w_literacy_student_final").alias("_w")),
+        "long": s.long_of(["math"], [*keys, "escs", "w_literacy_student_final"]).select(*keys, "escs", F.col("w_literacy_student_final").alias("_w")),
         "imputed": s.imputed.select(*keys, "escs", F.col("w_student_final").alias("_w")),
     }
     wide_rows = s.wide.groupBy(*keys).agg(F.count(F.lit(1)).alias("_wide_rows"))

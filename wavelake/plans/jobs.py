@@ -313,7 +313,7 @@ def head_per_group(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
 
 def nth_per_group(spark: SparkSession, folder: str, cycle: int = 2000, country: str = "Alvania", region: str | None = None, n: int = 1) -> DataFrame:
     region = country if region is None else region
-    long = survey(spark, folder).long
+    long = survey(spark, folder).long_of(["literacy", "math", "science"], ["country", "region", "student_uid", "escs", "grade_lead"])
     area = long.where((F.col("cycle") == cycle) & (F.col("country") == country) & (F.col("region") == region))
     picked = stats.head_per_group(area, ["i"], ["student_uid"], n).where(F.col("rank") == n)
     return picked.select("i", "student_uid", "literacy", "math", "science", "escs", "grade_lead")
@@ -326,7 +326,7 @@ def check_row_counts(spark: SparkSession, folder: str, limit: int = 5_000_000) -
     wide_stats = wide.agg(
         F.count(F.lit(1)).alias("rows"), F.sum(m).alias("long_expected"), F.count_distinct("student_uid").alias("uids")
     )
-    long_rows = s.long.agg(F.count(F.lit(1)).alias("long_rows"))
+    long_rows = s.long_of(["math"], ["student_uid"]).agg(F.count(F.lit(1)).alias("long_rows"))
     merged = occupation.merge_backports(wide.select("student_uid", "cycle", "nth_cycle", "economy_iso", "school_oid", "student_oid", F.lit(None).cast("double").alias("hisei"), "escs"), s.table("index_trend"))
     merge_rows = merged.agg(F.count(F.lit(1)).alias("merge_rows"))
     base = wide_stats.crossJoin(long_rows).crossJoin(merge_rows)
@@ -346,7 +346,7 @@ def flagship_math_by_country(spark: SparkSession, folder: str, threshold: float
     countries whose home-language coverage reaches the threshold in at least k cycles."""
     s = survey(spark, folder)
     kept = cov.countries_meeting_k(s.coverage, "speaks_test_language_at_home", threshold, k)
-    long = cov.students_of(s.long.select("cycle", "country", "student_uid", "math", "w_math_student_final"), kept)
+    long = cov.students_of(s.long_of(["math"], ["country", "student_uid", "w_math_student_final"]), kept)
     usable = long.where(F.col("math").isNotNull() & F.col("w_math_student_final").isNotNull())
     return usable.groupBy("cycle", "country").agg(
         (F.sum(F.col("w_math_student_final") * F.col("math")) / F.sum("w_math_student_final")).alias("mean_math"),

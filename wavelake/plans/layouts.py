@@ -175,6 +175,18 @@ class Survey:
 
         return reshape.pivot_plausible_values(self.wide, self.scales)
 
+    def long_of(self, scales, columns) -> DataFrame:
+        """The long layout restricted to some scales and other columns.
+
+        The generator that pivots draws cannot be pruned by the optimizer, so jobs that
+        need a few scales pivot only those; the scan then reads only their columns.
+        """
+        from wavelake.operators import reshape
+
+        pv = [f"pv{k}{sc}" for sc in scales for k in range(1, 11)]
+        keep = [c for c in columns if c not in scales and c != "i"]
+        return reshape.pivot_plausible_values(self.wide.select(*dict.fromkeys(["cycle", *keep, *pv])), list(scales))
+
     @cached_property
     def stored_long(self) -> DataFrame:
         """The long layout written to disk (partitioned by cycle)."""
