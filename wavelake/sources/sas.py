@@ -47,8 +47,13 @@ def scan_sas(
     *,
     decoder: Callable[[bytes, str], pd.DataFrame] = read_sas_bytes,
     cycle_pattern: str = CYCLE_PATTERN,
+    index_column: str = "escs_trend",
 ) -> DataFrame:
-    """Rows (cycle, cnt, schoolid, stidstd, escs_trend) from every file under ``paths``."""
+    """Rows (cycle, cnt, schoolid, stidstd, escs_trend) from every file under ``paths``.
+
+    ``index_column`` names the index in the files (case-insensitive); transport files,
+    for example, limit names to eight characters.
+    """
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     names = [f.name for f in INDEX_SCHEMA.fields]
 
@@ -65,7 +70,7 @@ def scan_sas(
                         "cnt": [_text(v) for v in table.get("cnt", [])],
                         "schoolid": [_text(v) for v in table.get("schoolid", [])],
                         "stidstd": [_text(v) for v in table.get("stidstd", [])],
-                        "escs_trend": pd.to_numeric(table.get("escs_trend", pd.Series(dtype=float)), errors="coerce"),
+                        "escs_trend": pd.to_numeric(table.get(index_column.lower(), pd.Series(dtype=float)), errors="coerce"),
                     }
                 )
                 yield out[names]
