@@ -102,8 +102,11 @@ def write_delta_encoded(df: DataFrame, path: str, columns: Sequence[str]) -> Non
 def footer_encodings(spark: SparkSession, path: str) -> DataFrame:
     """Encodings of every column chunk of the Parquet files under ``path`` (from footers).
 
-    Footers are read through Hadoop's Parquet reader, so any cluster file system works.
+    Footers are read through Hadoop's Parquet reader, so any cluster file system works;
+    each footer crosses to Python once, as JSON.
     """
+    import json
+
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
@@ -111,19 +114,17 @@ def footer_encodings(spark: SparkSession, path: str) -> DataFrame:
     it = fs.listFiles(root, True)
     data = []
     while it.hasNext():
-        st = it.next()
-        p = st.getPath()
+        p = it.next().getPath()
         if not p.getName().endswith(".parquet"):
             continue
         reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(p, conf))
         try:
-            for block in reader.getFooter().getBlocks():
-                for chunk in block.getColumns():
-                    name = ".".join(list(chunk.getPath().toArray()))
-                    encodings = sorted(str(e) for e in chunk.getEncodings())
-                    data.append((p.toString(), name, ",".join(encodings)))
+            footer = json.loads(jvm.org.apache.parquet.hadoop.metadata.ParquetMetadata.toJSON(reader.getFooter()))
         finally:
             reader.close()
+        for block in footer.get("blocks", []):
+            for chunk in block.get("columns", []):
+                data.append((p.toString(), ".".join(chunk["path"]), ",".join(sorted(chunk["encodings"]))))
     return spark.createDataFrame(data, "file string, column string, encodings string")
 
 
