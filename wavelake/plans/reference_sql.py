@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "sql")
+SQL_DIR = os.path.dirname(os.path.abspath(__file__))
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, one file per query in the package's sql folder."""
+    """Query name -> SQL text, one ``<query>.sql`` file per query beside the jobs."""
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
         if name.endswith(".sql"):
