@@ -117,3 +117,25 @@ def test_every_group_reported_once(imputed):
     s, _, _ = imputed
     status = s.impute_status
     assert status.count() == status.select("cycle", "country", "region").distinct().count()
+
+
+def test_donor_draws_match_brute_force_quantiles(spark):
+    # Made-up donors and recipients; the draw is the donors' linear quantile at u.
+    rng = np.random.default_rng(11)
+    donors = [(float(v),) for v in rng.integers(0, 400, size=500)]
+    recipients = [(f"r{i}", i % 3) for i in range(60)]
+    d = spark.createDataFrame(donors, "x double")
+    rc = spark.createDataFrame(recipients, "student_uid string, bin int")
+    bins = ((None, 30.0), (30.0, 119.0), (119.0, None))
+    got = impute.donor_bin_draws(rc, d, "x", bins, spread=8).select("student_uid", "bin", "x_drawn").collect()
+    from wavelake.functions import repeatable_uniform
+    from pyspark.sql import functions as F
+
+    us = {r["student_uid"]: r["u"] for r in rc.select("student_uid", repeatable_uniform(1, F.lit("donor-bin"), F.col("student_uid")).alias("u")).collect()}
+    values = np.array([v for (v,) in donors])
+    members = [np.sort(values[values <= 30]), np.sort(values[(values > 30) & (values <= 119)]), np.sort(values[values > 119])]
+    for row in got:
+        arr = members[row["bin"]]
+        h = (len(arr) - 1) * us[row["student_uid"]]
+        lo, hi = int(np.floor(h)), int(np.ceil(h))
+        assert abs(row["x_drawn"] - (arr[lo] + (h - lo) * (arr[hi] - arr[lo]))) < 1e-9

@@ -157,6 +157,27 @@ def rederive(rows: DataFrame, years: DataFrame, donor_medians: DataFrame) -> Dat
     )
 
 
+def _donor_ranks(donors: DataFrame, spread: int) -> DataFrame:
+    """0-based rank of each donor value within its bin, computed without one task per bin.
+
+    Approximate quantiles cut each bin into ``spread`` ordered sub-ranges; ranks are
+    counted inside each sub-range (one window partition each) and offset by the sizes
+    of the lower sub-ranges, so a bin holding most donors is ranked by many tasks.
+    """
+    probs = F.array(*[F.lit(q / spread) for q in range(1, spread)])
+    bounds = donors.groupBy("bin").agg(F.percentile_approx("_v", probs, 10000).alias("_bounds"))
+    placed = donors.join(F.broadcast(bounds), "bin").withColumn(
+        "_sub", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v")))
+    ).drop("_bounds")
+    sizes = placed.groupBy("bin", "_sub").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_size").over(Window.partitionBy("bin").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).drop("_size")
+    within = placed.withColumn("_within", F.row_number().over(Window.partitionBy("bin", "_sub").orderBy("_v")) - 1)
+    return within.join(offsets, ["bin", "_sub"]).select("bin", "_v", (F.col("_offset") + F.col("_within")).alias("_rank"))
+
+
 def donor_bin_draws(
     recipients: DataFrame,
     donors: DataFrame,
@@ -165,14 +186,14 @@ def donor_bin_draws(
     *,
     key: str = "student_uid",
     seed: int = 1,
+    spread: int = 32,
 ) -> DataFrame:
     """Replace each recipient's binned answer by a draw from the donors' values in its bin.
 
     ``recipients`` carry ``key`` and ``bin`` (an index into ``bins``); ``donors`` carry
     ``value``. Bins are (lower, upper] with None for an open end. The draw is the
     donors' empirical quantile at a repeatable uniform u, interpolated between order
-    statistics at h = (n - 1)u, as an equi-join on the two neighbouring ranks (no
-    group is collected into one task beyond the window that ranks its donors).
+    statistics at h = (n - 1)u, found by equi-joins on the two neighbouring ranks.
     """
     cond = None
     for i, (lo, hi) in enumerate(bins):
@@ -183,7 +204,7 @@ def donor_bin_draws(
             c = c & (F.col(value) <= F.lit(hi))
         cond = F.when(c, F.lit(i)) if cond is None else cond.when(c, F.lit(i))
     d = donors.where(F.col(value).isNotNull()).select(cond.alias("bin"), F.col(value).alias("_v")).where(F.col("bin").isNotNull())
-    ranked = d.withColumn("_rank", F.row_number().over(Window.partitionBy("bin").orderBy("_v")) - 1)
+    ranked = _donor_ranks(d, spread)
     counts = d.groupBy("bin").agg(F.count(F.lit(1)).alias("_n"))
     u = repeatable_uniform(seed, F.lit("donor-bin"), F.col(key))
     r = recipients.join(F.broadcast(counts), "bin", "left").withColumn("_h", (F.col("_n") - 1) * u)
