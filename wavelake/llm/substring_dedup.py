@@ -22,11 +22,10 @@ from wavelake.llm.words import Words, hash_spans, hash_windows, mix, split_words
 
 WINDOW = 13
 #: Size of the sketch: rows, and the bits of a cell's number in a row. Merged, a cell is one
-#: bit ("twice or more"), so the sketch has 64 MB whatever the input. A fuller sketch sends
+#: bit ("twice or more"), so the sketch has 128 MB whatever the input. A fuller sketch sends
 #: more windows to the exact pass; it changes no result.
-SKETCH_ROWS, CELL_BITS, BLOCK_BITS = 2, 28, 24
+SKETCH_ROWS, CELL_BITS, BLOCK_BITS = 2, 29, 24
 _STRETCH = 1 << 23
-_POSITION_BITS = 40
 
 
 def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,11 +115,6 @@ def _maybe_repeated(keys: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     return out
 
 
-def _text_tags(words: Words) -> np.ndarray:
-    """Some bits of each text's hash: they tell rows apart that share an id."""
-    return (hash_spans(words.data, words.offsets[:-1], words.offsets[1:]) >> np.uint64(_POSITION_BITS + 1)).view(np.int64) << _POSITION_BITS
-
-
 def _candidates(width: int, sketch: Broadcast):
     """Windows that may be repeated, with their place. Of equal windows in one chunk, only
     that of the smallest document needs comparing with the rest of the corpus; the others are
@@ -140,7 +134,7 @@ def _candidates(width: int, sketch: Broadcast):
             group = np.cumsum(new) - 1
             lowest = ids[new][group] if len(ids) else ids
             known = ids > lowest
-            place = (at - words.first[text]) | _text_tags(words)[text]
+            place = at - words.first[text]
             key = np.where(known, mix(key.view(np.uint64) + place.view(np.uint64) + ids.astype(np.uint64)).view(np.int64), key)
             yield pa.RecordBatch.from_pydict({"key": key, "check": np.where(known, -1, check), "doc_id": ids, "place": place})
 
@@ -155,9 +149,8 @@ def _cut(width: int):
             words = split_words(batch["text"])
             places = batch["places"]
             text = np.repeat(np.arange(len(places)), places.value_lengths().fill_null(0).to_numpy())
-            place = places.flatten().to_numpy()
-            own = (place >> _POSITION_BITS << _POSITION_BITS) == _text_tags(words)[text]
-            begin = words.first[text[own]] + (place[own] & ((1 << _POSITION_BITS) - 1))
+            begin = words.first[text] + places.flatten().to_numpy()
+            begin = begin[begin + width <= words.first[text + 1]]
             steps = np.zeros(len(words) + 1, np.int64)
             np.add.at(steps, begin, 1)
             np.add.at(steps, begin + width, -1)
@@ -185,7 +178,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     document with a smaller integer ``doc_id``. Windows are judged on the given texts. White
     space between the words that stay is kept. A null text counts as empty. A row with a null
     ``doc_id`` neither loses words nor makes others lose them. Rows that share a ``doc_id``
-    are judged one by one, and never against each other.
+    count as copies of one document: what goes from one goes from the same place in all.
     """
     others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
     row = F.struct(*others) if others else F.lit(True)
