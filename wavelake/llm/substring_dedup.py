@@ -98,13 +98,18 @@ def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def repeated_window_sketch(docs: DataFrame, width: int = WINDOW) -> Broadcast:
-    """For each sketch row, one bit per cell: whether its windows may occur twice or more."""
+    """For each sketch row and block, compressed, one bit per cell: whether its windows may
+    occur twice or more."""
     sketches = docs.mapInArrow(_partition_sketches(width), "sketch_row int, block int, n int, cells binary")
     merged = sketches.repartition("sketch_row", "block").sortWithinPartitions("sketch_row", "block").mapInArrow(_merge_sketches, "sketch_row int, block int, bits binary")
+    return docs.sparkSession.sparkContext.broadcast({(x.sketch_row, x.block): bytes(x.bits) for x in merged.toLocalIterator()})
+
+
+def _sketch_bits(sketch: Broadcast) -> np.ndarray:
     bits = np.zeros((SKETCH_ROWS, 1 << (CELL_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
-    for x in merged.toLocalIterator():
-        bits[x.sketch_row, x.block] = np.frombuffer(pa.decompress(bytes(x.bits), bits.shape[2], "zstd"), np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(bits.reshape(SKETCH_ROWS, -1))
+    for place, packed in sketch.value.items():
+        bits[place] = np.frombuffer(pa.decompress(packed, bits.shape[2], "zstd"), np.uint8)
+    return bits.reshape(SKETCH_ROWS, -1)
 
 
 def _maybe_repeated(keys: np.ndarray, sketch: np.ndarray) -> np.ndarray:
@@ -121,10 +126,11 @@ def _candidates(width: int, sketch: Broadcast):
     marked as repeats here and get a key of their own, so no window gathers all its copies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = _sketch_bits(sketch)
         for batch in text_chunks(batches):
             words = split_words(batch["text"])
             at, key, check = _windows(words, width)
-            chosen = np.flatnonzero(_maybe_repeated(key, sketch.value))
+            chosen = np.flatnonzero(_maybe_repeated(key, bits))
             at, key, check = at[chosen], key[chosen].view(np.int64), check[chosen]
             text = words.text[at]
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)[text]
