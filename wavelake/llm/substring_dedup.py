@@ -123,7 +123,7 @@ def _maybe_repeated(keys: np.ndarray, sketch: np.ndarray) -> np.ndarray:
 def _candidates(width: int, sketch: Broadcast):
     """Windows that may be repeated, with their place. Of equal windows in one chunk, only
     that of the smallest document needs comparing with the rest of the corpus; the others are
-    marked as repeats here and get a key of their own, so no window gathers all its copies."""
+    marked as repeats here and keyed by document, so no window gathers all its copies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = _sketch_bits(sketch)
@@ -135,13 +135,12 @@ def _candidates(width: int, sketch: Broadcast):
             text = words.text[at]
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)[text]
             order = np.lexsort((ids, check, key))
-            at, key, check, text, ids = at[order], key[order], check[order], text[order], ids[order]
-            new = np.r_[True, (key[1:] != key[:-1]) | (check[1:] != check[:-1])][: len(key)]
-            group = np.cumsum(new) - 1
-            lowest = ids[new][group] if len(ids) else ids
-            known = ids > lowest
+            sorted_key, sorted_check = key[order], check[order]
+            new = np.r_[True, (sorted_key[1:] != sorted_key[:-1]) | (sorted_check[1:] != sorted_check[:-1])][: len(key)]
+            known = np.zeros(len(key), bool)
+            known[order] = ids[order] > ids[order[new]][np.cumsum(new) - 1]
             place = at - words.first[text]
-            key = np.where(known, mix(key.view(np.uint64) + place.view(np.uint64) + ids.astype(np.uint64)).view(np.int64), key)
+            key = np.where(known, mix(ids.astype(np.uint64)).view(np.int64), key)
             yield pa.RecordBatch.from_pydict({"key": key, "check": np.where(known, -1, check), "doc_id": ids, "place": place})
 
     return run
