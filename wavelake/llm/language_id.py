@@ -50,7 +50,9 @@ def letter_model(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str
     for x in sample.repartition(8).mapInArrow(run, "lang string, counts binary").toLocalIterator():
         total[x.lang] = total.get(x.lang, 0) + np.frombuffer(x.counts, "<i8")
     langs = sorted(total)
-    counts = np.array([total[x] for x in langs]).reshape(len(langs), -1) + 0.5
+    if not langs:
+        return [], np.zeros((0, 1 << GRAM_BITS), np.float32)
+    counts = np.array([total[x] for x in langs]) + 0.5
     return langs, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 

@@ -67,7 +67,10 @@ def _predict(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _fit(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton's method; the intercept, last, is hardly held back."""
+    """Logistic regression by Newton's method; the intercept, last, is hardly held back.
+    Without any rows, the probability is near 0."""
+    if not len(rows):
+        return np.r_[np.zeros(rows.shape[1]), -30.0]
     rows = np.column_stack([rows, np.ones(len(rows))])
     penalty = np.r_[np.full(rows.shape[1] - 1, ridge), 1e-3]
     weights = np.zeros(rows.shape[1])
