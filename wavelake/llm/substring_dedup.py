@@ -25,7 +25,7 @@ WINDOW = 13
 #: bit ("twice or more"), so the sketch has 128 MB whatever the input. A fuller sketch sends
 #: more windows to the exact pass; it changes no result.
 SKETCH_ROWS, CELL_BITS, BLOCK_BITS = 2, 29, 24
-_STRETCH = 1 << 23
+_STRETCH = 1 << 21
 
 
 def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -111,7 +111,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], rows: int = SAMPLE
     each category, the one that decides last. Rows without a text or a label are left out.
     A category that all rows or none have gets its share as a constant probability."""
     sample = labelled.select("doc_id", "text", *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).persist()
+    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).repartition(16).persist()
     model = ChainModel(list(categories), _telling_features(sample, categories[-1], features), [])
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
