@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wavelake.llm.bpe_vocabulary import BpeVocabulary, read_vocabulary
 from wavelake.llm.words import text_chunks
 
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 _CELLS_AT_ONCE = 1 << 15
 _NONE = np.int64(1) << 62
 
