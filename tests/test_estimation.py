@@ -66,3 +66,22 @@ def test_pool_follows_fay_and_rubin(spark):
     assert row["m"] == 2
     assert abs(row["estimate"] - est) < 1e-8 and abs(row["total_variance"] - total) < 1e-6
     assert abs(row["ci_high"] - (est + 1.959964 * np.sqrt(total))) < 1e-6
+
+
+def test_share_of_variance_between_schools(spark):
+    # Made-up scores: two schools apart by 100 points, one country with a single school, one with equal scores.
+    rng = np.random.default_rng(4)
+    rows = [(2015, "A", f"s{i % 2}", float(1 + i % 3), 450.0 + 100 * (i % 2) + float(rng.normal(0, 30))) for i in range(60)]
+    rows += [(2015, "B", "t", 1.0, 480.0), (2015, "B", "t", 1.0, 520.0), (2015, "C", "u", 1.0, 500.1), (2015, "C", "v", 3.0, 500.1), (2015, "A", None, 1.0, 0.0)]
+    wide = spark.createDataFrame(rows, "cycle int, country string, school_uid string, w double, y double")
+    none = F.lit(None).cast("double")
+    wide = wide.select("*", F.col("w").alias("w_math_student_final"), *[(F.col("y") if k < 3 else none).alias(f"pv{k}math") for k in range(1, 11)])
+    got = {r.country: r for r in estimation.school_variance(wide, ("math",)).collect()}
+    w, y, s = (np.array([r[i] for r in rows[:60]]) for i in (3, 4, 2))
+    mean = (w * y).sum() / w.sum()
+    by_school = np.array([(w * y)[s == x].sum() / w[s == x].sum() for x in s])
+    total, between = (w * (y - mean) ** 2).sum() / w.sum(), (w * (by_school - mean) ** 2).sum() / w.sum()
+    assert abs(got["A"].total_variance - total) < 1e-6 and abs(got["A"].between_share - between / total) < 1e-9
+    assert (got["A"].schools, got["A"].n_students) == (2, 60)
+    assert (got["B"].between_variance, got["B"].between_share, got["B"].total_variance) == (0, 0, 400)
+    assert (got["C"].total_variance, got["C"].between_share) == (0, None)

@@ -83,6 +83,23 @@ def test_plan_threshold_in_whole_percent(spark):
     assert plan["imputed"] == sorted(plan["imputed"])
 
 
+def test_large_group_is_many_parts_with_the_same_laws(spark):
+    # Made-up group in which one row alone has an index value, imputed in parts of 40 rows.
+    pdf = _made_up_group(n=400)
+    pdf["escs"] = [0.5 if i == 17 else None for i in range(len(pdf))]
+    rows = spark.createDataFrame(
+        [(r.student_uid, 1, 2003, "A", "A", "A", r.math, r.escs, r.sex) for r in pdf.astype(object).where(pdf.notna(), None).itertuples()],
+        "student_uid string, i int, cycle int, country string, economy string, region string, math double, escs double, sex string",
+    )
+    plan = spark.createDataFrame([(2003, "A", "A", "A", ["math", "escs", "sex"])], "cycle int, country string, economy string, region string, imputed array<string>")
+    parts = impute.impute_groups(rows, plan, ["math", "escs", "sex"], donor_rows=50, part_rows=40).toPandas().set_index("student_uid")
+    assert len(parts) == 400 and parts[["math", "escs", "sex"]].notna().all().all() and (parts._status == "ok").all()
+    known = pdf.set_index("student_uid")
+    seen = known.math.notna()
+    assert (parts.math[known.index][seen] == known.math[seen].astype(float)).all()
+    assert set(parts.math) <= set(known.math.dropna()) and set(parts.escs) == {0.5}
+
+
 @pytest.fixture(scope="module")
 def imputed(spark, small):
     from wavelake.plans import jobs

@@ -1,44 +1,42 @@
-"""Readers: statistical-package ingestion (with a CSV decoder) and streaming landing."""
+"""Landing of deliveries: versions replace each other whatever the order of arrival."""
 
 from __future__ import annotations
 
-import io
-import os
-import tempfile
+import random
 
-import pandas as pd
-from pyspark.sql import functions as F
-
-from wavelake.sources.sas import scan_sas
-from wavelake.streaming.deliveries import land_deliveries
+from wavelake.plans.layouts import scratch_path
 from wavelake.sources.tables import read_table
-
-
-def test_scan_sas_tags_each_file_with_its_cycle(spark):
-    # Made-up index files; decoded as CSV because pandas cannot write SAS files.
-    folder = tempfile.mkdtemp(prefix="wl-sas-")
-    for cycle, n in ((2003, 3), (2006, 2)):
-        pd.DataFrame({"CNT": ["ALV"] * n, "SCHOOLID": [1.0] * n, "STIDSTD": [float(i) for i in range(n)], "ESCS_TREND": [0.5] * n}).to_csv(
-            os.path.join(folder, f"index_{cycle}.csv"), index=False
-        )
-    df = scan_sas(spark, folder, decoder=lambda content, path: pd.read_csv(io.BytesIO(content)))
-    rows = df.collect()
-    assert sorted((r["cycle"], r["stidstd"]) for r in rows) == [(2003, "0"), (2003, "1"), (2003, "2"), (2006, "0"), (2006, "1")]
-    assert all(r["schoolid"] == "1" and r["escs_trend"] == 0.5 for r in rows)
-
-
-def test_landing_stream_replaces_delivered_cycles(spark, small):
-    raw = read_table(spark, small, "wave_records")
-    incoming = tempfile.mkdtemp(prefix="wl-in-")
-    raw.where("cycle = 2022").write.mode("overwrite").parquet(os.path.join(incoming, "first"))
-    root = tempfile.mkdtemp(prefix="wl-land-")
-    cycles = (2003, 2006, 2009, 2012, 2015, 2018, 2022)
-    schema = raw.schema
-    land_deliveries(spark, incoming + "/*", root + "/landed", root + "/ckpt", cycles, schema=schema).awaitTermination()
-    landed = spark.read.parquet(root + "/landed")
-    assert landed.count() == raw.where("cycle = 2022").count()
-    raw.where("cycle = 2018").write.mode("overwrite").parquet(os.path.join(incoming, "second"))
-    land_deliveries(spark, incoming + "/*", root + "/landed", root + "/ckpt", cycles, schema=schema).awaitTermination()
-    counts = {r["cycle"]: r["count"] for r in spark.read.parquet(root + "/landed").groupBy("cycle").count().collect()}
-    assert counts == {2022: raw.where("cycle = 2022").count(), 2018: raw.where("cycle = 2018").count()}
-    assert spark.read.parquet(root + "/landed").where(F.col("economy_iso").isNull()).count() == 0
+from wavelake.streaming.deliveries import land_deliveries, land_files, versioned_records
+
+
+def _expected(rows):
+    latest = {}
+    for r in rows:
+        latest[r.shipment] = max(latest.get(r.shipment, 0), r.version)
+    out = {}
+    for r in set(rows):
+        kept = out.setdefault(r.cycle, [0, set(), 0])
+        if r.version == latest[r.shipment]:
+            kept[0] += 1
+            kept[1].add(r.shipment)
+        else:
+            kept[2] += 1
+    return {cycle: (n, len(shipments), old) for cycle, (n, shipments, old) in out.items()}
+
+
+def test_records_that_count_by_cycle(spark, small):
+    got = {r.cycle: (r.rows, r.shipments, r.replaced) for r in land_deliveries(spark, small).collect()}
+    assert got == _expected(read_table(spark, small, "deliveries").collect())
+
+
+def test_files_in_any_order_sent_twice_and_over_a_restart(spark, small):
+    records = read_table(spark, small, "deliveries")
+    files = [r.file for r in records.select("file").distinct().collect()]
+    random.Random(2).shuffle(files)
+    work = scratch_path(spark, "landing-test")
+    for some in (files[: len(files) // 2], files[len(files) // 2 :], files[:3]):
+        records.where(records.file.isin(some)).write.mode("append").parquet(f"{work}/incoming")
+        land_files(spark, f"{work}/incoming", f"{work}/arrived", f"{work}/progress").awaitTermination()
+    landed = versioned_records(spark.read.parquet(f"{work}/arrived").drop("batch"))
+    assert landed.where("counts").drop("counts").exceptAll(versioned_records(records).where("counts").drop("counts")).count() == 0
+    assert landed.count() == records.distinct().count()

@@ -17,12 +17,6 @@ from wavelake.functions import digits_only, in_values, pad_zero, slash_key, tail
 from wavelake.sources.tables import Lookups
 
 
-def first_by(df: DataFrame, keys: Sequence[str], order: str = "_pos") -> DataFrame:
-    """Keep the first row per key (by ``order``): lookups where the first listed wins."""
-    w = Window.partitionBy(*keys).orderBy(order)
-    return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
-
-
 def _first_listing(rows, key) -> dict:
     out: dict = {}
     for r in rows:

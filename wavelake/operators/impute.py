@@ -3,12 +3,14 @@
 - ``imputation_plan``: per coverage cell, the columns to impute and those skipped
   for low coverage (a small table, broadcast to the rows).
 - ``impute_groups``: one chained-equation imputation per (cycle, country, region)
-  with ``applyInPandas``. Only keys and model columns cross into Python. A group
-  larger than ``max_group_rows`` is split into sub-groups by a hash of the student,
-  so a country holding a third of all students still runs as many bounded tasks.
-  Each (sub-)group is sorted by (student, draw) and seeded from the seed and its
-  key, so results repeat and do not depend on partitioning. A failing group is
-  returned unimputed with its error message; other groups are not affected.
+  with ``applyInPandas``. Only keys and model columns cross into Python. A group's
+  models are fitted on its donors, a sample of bounded size that holds observed
+  values of every column, and fill the gaps of all its rows. The rows are dealt into
+  parts by a hash of the student, and each part gets the donors, so a country holding
+  a third of all students is many bounded tasks with one model. Draws are seeded from
+  the seed and the group, so results repeat and do not depend on partitioning. A
+  failing group is returned unimputed with its error message; other groups are not
+  affected.
 - ``rederive``: covariates that are functions of imputed ones, recomputed.
 - ``donor_bin_draws``: replace a binned answer by a draw from a donor distribution.
 """
@@ -29,7 +31,9 @@ from wavelake.operators import mice
 
 GROUP_KEYS = ("cycle", "country", "region")
 DEFAULT_SEED = 1
-DEFAULT_MAX_GROUP_ROWS = 200_000
+#: Observed values of each column that a group's models are fitted on, and rows of a part.
+DONOR_ROWS = 20_000
+PART_ROWS = 100_000
 
 
 def candidate_columns(cycle: int) -> tuple[list[str], list[str]]:
@@ -77,7 +81,8 @@ def impute_groups(
     model_columns: Sequence[str],
     *,
     seed: int = DEFAULT_SEED,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    donor_rows: int = DONOR_ROWS,
+    part_rows: int = PART_ROWS,
     sweeps: int = mice.SWEEPS,
 ) -> DataFrame:
     """Impute ``model_columns`` of long ``rows`` per (cycle, country, region).
@@ -92,22 +97,31 @@ def impute_groups(
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_p_{k}"))
         cond = c if cond is None else cond & c
-    sizes = rows.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
-    sizes = sizes.select(*[F.col(k).alias(f"_z_{k}") for k in GROUP_KEYS], F.ceil(F.col("_rows") / F.lit(max_group_rows)).cast("int").alias("_splits"))
+    model = list(model_columns)
+    sizes = rows.groupBy(*GROUP_KEYS).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(part_rows)).cast("int").alias("_parts"), F.struct(*[F.count(c).alias(c) for c in model]).alias("_observed")
+    )
+    sizes = sizes.select(*[F.col(k).alias(f"_z_{k}") for k in GROUP_KEYS], "_parts", "_observed")
     zcond = None
     for k in GROUP_KEYS:
         c = F.col(k).eqNullSafe(F.col(f"_z_{k}"))
         zcond = c if zcond is None else zcond & c
+    # A row is a donor if one of its observed columns needs it: the fewer rows observe a column, the more of them.
+    place = repeatable_uniform(seed, F.lit("donor"), F.concat_ws("/", "student_uid", "i"))
+    needed = F.greatest(F.lit(0.0), *[F.when(F.col(c).isNotNull(), F.lit(float(donor_rows)) / F.col("_observed")[c]) for c in model])
+    own_part = F.pmod(F.xxhash64("student_uid"), F.col("_parts")).cast("int")
     prepared = (
         rows.join(F.broadcast(p), cond, "left")
-        .join(F.broadcast(sizes), zcond, "left")
-        .withColumn("_part", F.pmod(F.xxhash64("student_uid"), F.greatest(F.col("_splits"), F.lit(1))).cast("int"))
+        .join(F.broadcast(sizes), zcond)
+        .withColumn("_donor", place < needed)
+        .withColumn("_own", own_part)
+        .withColumn("_part", F.explode(F.when(F.col("_donor"), F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(F.array("_own"))))
         .withColumn("_imputed", F.array_join(F.coalesce(F.col("_imputed"), F.array().cast("array<string>")), ","))
-        .drop(*[f"_p_{k}" for k in keys], *[f"_z_{k}" for k in GROUP_KEYS], "_splits")
+        .drop(*[f"_p_{k}" for k in keys], *[f"_z_{k}" for k in GROUP_KEYS], "_parts", "_observed")
     )
-    model = list(model_columns)
+    helpers = ["_imputed", "_donor", "_own", "_part"]
     out_schema = T.StructType(
-        [f for f in prepared.schema.fields if f.name not in ("_imputed", "_part")]
+        [f for f in prepared.schema.fields if f.name not in helpers]
         + [T.StructField("_status", T.StringType()), T.StructField("_message", T.StringType())]
     )
     kinds = {c: _kind(c) for c in model}
@@ -117,14 +131,15 @@ def impute_groups(
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["student_uid", "i"], kind="stable").reset_index(drop=True)
         chosen = [c for c in (pdf["_imputed"].iloc[0] or "").split(",") if c in model]
-        base = pdf.drop(columns=["_imputed", "_part"])
+        base, own = pdf.drop(columns=helpers), (pdf["_own"] == pdf["_part"]).to_numpy()
+        *group, part = key
         try:
-            filled = mice.impute_frame(base, chosen, kinds, _group_seed(seed, key), sweeps)
+            filled = mice.impute_frame(base, chosen, kinds, _group_seed(seed, tuple(group)), sweeps, pdf["_donor"].to_numpy(bool), int(part))[own]
             for c in bool_cols:
                 filled[c] = filled[c].astype(object).where(filled[c].notna(), None)
             filled["_status"], filled["_message"] = "ok", None
         except Exception as exc:
-            filled = base.copy()
+            filled = base[own].copy()
             filled["_status"], filled["_message"] = "failed", f"{type(exc).__name__}: {exc}"
         return filled[out_names]
 

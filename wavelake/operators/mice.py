@@ -8,12 +8,13 @@ value donates its value). Categories and booleans use a multinomial draw from
 ridge-regularized linear class probabilities. Imputed numbers are therefore always
 values observed in the group, and imputed categories observed labels.
 
-This runs inside one task per group (see ``impute``); it never sees other groups.
+This runs in one or more tasks per group (see ``impute``); it never sees other groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,22 +24,41 @@ SWEEPS = 5
 RIDGE = 1e-5
 
 
-def _design(frame: dict[str, np.ndarray], kinds: dict[str, str], levels: dict[str, np.ndarray], exclude: str) -> np.ndarray:
-    cols = [np.ones(len(next(iter(frame.values()))))]
-    for name, values in frame.items():
+@dataclass
+class _Column:
+    """A column's cells as numbers (levels as their place), and which are missing."""
+
+    values: np.ndarray
+    missing: np.ndarray
+    levels: np.ndarray | None
+
+
+def _encode(values: pd.Series, kind: str) -> _Column:
+    missing = values.isna().to_numpy()
+    if kind == "number":
+        return _Column(values.astype(float).to_numpy().copy(), missing, None)
+    plain = [None if m else bool(v) if kind == "boolean" else str(v) for v, m in zip(values, missing, strict=True)]
+    levels = np.array(sorted({v for v in plain if v is not None}), dtype=object)
+    place = {v: i for i, v in enumerate(levels)}
+    return _Column(np.array([np.nan if v is None else place[v] for v in plain], float), missing, levels)
+
+
+def _design(columns: dict[str, _Column], exclude: str, donor: np.ndarray) -> np.ndarray:
+    """Predictors of all rows, scaled by the donors."""
+    out = [np.ones(len(donor))]
+    for name, column in columns.items():
         if name == exclude:
             continue
-        if kinds[name] == "number":
-            v = values.astype(float)
-            sd = v.std()
-            if sd > 0:
-                cols.append((v - v.mean()) / sd)
+        if column.levels is None:
+            known = column.values[donor]
+            if known.std() > 0:
+                out.append((column.values - known.mean()) / known.std())
         else:
-            for lv in levels[name][1:]:
-                ind = (values == lv).astype(float)
-                if 0 < ind.sum() < len(ind):
-                    cols.append(ind)
-    return np.column_stack(cols)
+            for level in range(1, len(column.levels)):
+                is_level = (column.values == level).astype(float)
+                if 0 < is_level[donor].sum() < donor.sum():
+                    out.append(is_level)
+    return np.column_stack(out)
 
 
 def _ridge(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,95 +68,75 @@ def _ridge(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return inv @ (x.T @ y), inv
 
 
-def _pmm(x: np.ndarray, y: np.ndarray, observed: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    xo, yo = x[observed], y[observed]
-    beta, inv = _ridge(xo, yo)
-    resid = yo - xo @ beta
-    dof = max(len(yo) - x.shape[1], 1)
-    sigma2 = float(resid @ resid) / dof
-    sigma_star = np.sqrt(sigma2 * dof / max(rng.chisquare(dof), 1e-12))
+def _matcher(x: np.ndarray, y: np.ndarray, rng: np.random.Generator):
+    """Predictive mean matching on observed cases: for new predictors, one of the cases with
+    the closest predictions gives its value."""
+    beta, inv = _ridge(x, y)
+    resid = y - x @ beta
+    sigma = np.sqrt(float(resid @ resid) / max(rng.chisquare(max(len(y) - x.shape[1], 1)), 1e-12))
     try:
-        chol = np.linalg.cholesky(inv * sigma_star**2 + np.eye(len(inv)) * 1e-12)
-        beta_star = beta + chol @ rng.standard_normal(len(beta))
+        drawn = beta + np.linalg.cholesky(inv * sigma**2 + np.eye(len(inv)) * 1e-12) @ rng.standard_normal(len(beta))
     except np.linalg.LinAlgError:
-        beta_star = beta
-    pred_obs = xo @ beta
-    pred_mis = x[~observed] @ beta_star
-    order = np.argsort(pred_obs, kind="stable")
-    sorted_pred = pred_obs[order]
-    k = min(DONORS, len(order))
-    out = np.empty(len(pred_mis))
-    pos = np.searchsorted(sorted_pred, pred_mis)
-    for j, (p, target) in enumerate(zip(pos, pred_mis)):
-        lo, hi = max(p - k, 0), min(p + k, len(order))
-        window = np.arange(lo, hi)
-        nearest = window[np.argsort(np.abs(sorted_pred[window] - target), kind="stable")[:k]]
-        out[j] = yo[order[rng.choice(nearest)]]
-    return out
+        drawn = beta
+    order = np.argsort(x @ beta, kind="stable")
+    predicted, values = (x @ beta)[order], y[order]
+    k = min(DONORS, len(values))
+
+    def draw(new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        target = new @ drawn
+        near = np.searchsorted(predicted, target)[:, None] + np.arange(-k, k)
+        inside = (near >= 0) & (near < len(values))
+        near = near.clip(0, len(values) - 1)
+        apart = np.where(inside, np.abs(predicted[near] - target[:, None]), np.inf)
+        chosen = np.argsort(apart, axis=1, kind="stable")[np.arange(len(new)), rng.integers(0, k, len(new))]
+        return values[near[np.arange(len(new)), chosen]]
 
+    return draw
 
-def _categorical(x: np.ndarray, codes: np.ndarray, n_levels: int, observed: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    xo = x[observed]
-    yo = np.eye(n_levels)[codes[observed].astype(int)]
-    beta, _ = _ridge(xo, yo)
-    probs = np.clip(x[~observed] @ beta, 1e-6, None)
-    probs /= probs.sum(axis=1, keepdims=True)
-    u = rng.random(len(probs))
-    return (probs.cumsum(axis=1) < u[:, None]).sum(axis=1).clip(0, n_levels - 1).astype(float)
 
+def _classifier(x: np.ndarray, codes: np.ndarray, n_levels: int):
+    """Level draws from linear class probabilities."""
+    beta, _ = _ridge(x, np.eye(n_levels)[codes.astype(int)])
+    seen = np.bincount(codes.astype(int), minlength=n_levels) > 0
 
-def impute_frame(pdf: pd.DataFrame, columns: Sequence[str], kinds: dict[str, str], seed: int, sweeps: int = SWEEPS) -> pd.DataFrame:
+    def draw(new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        probs = np.where(seen, np.clip(new @ beta, 1e-6, None), 0)
+        bounds = (probs / probs.sum(axis=1, keepdims=True)).cumsum(axis=1)
+        return (bounds < rng.random(len(new))[:, None]).sum(axis=1).clip(0, np.flatnonzero(seen)[-1]).astype(float)
+
+    return draw
+
+
+def impute_frame(
+    pdf: pd.DataFrame, columns: Sequence[str], kinds: dict[str, str], seed: int, sweeps: int = SWEEPS, donor: np.ndarray | None = None, part: int = 0
+) -> pd.DataFrame:
     """Fill NULLs of ``columns`` in ``pdf`` (other columns untouched); returns a copy.
 
-    ``kinds`` maps each column to 'number', 'category' or 'boolean'. A column with no
-    observed value in the group stays NULL and is not used as a predictor.
+    ``kinds`` maps each column to 'number', 'category' or 'boolean'. A column that no donor has
+    stays NULL and is not used as a predictor. Models are fitted on the rows marked in ``donor``
+    alone (all rows if it is not given), with random numbers of their own: parts of a group
+    that share their donors share their models, too. ``part`` varies the other rows' draws.
     """
-    rng = np.random.default_rng(seed)
+    donor = np.ones(len(pdf), bool) if donor is None else donor
+    sides = [(donor, np.random.default_rng([seed, 0])), (~donor, np.random.default_rng([seed, 1, part]))]
     out = pdf.copy()
-    usable = [c for c in columns if out[c].notna().any()]
-    if not usable:
-        return out
-    frame: dict[str, np.ndarray] = {}
-    levels: dict[str, np.ndarray] = {}
-    missing: dict[str, np.ndarray] = {}
-    for c in usable:
-        values = out[c]
-        miss = values.isna().to_numpy()
-        missing[c] = miss
-        if kinds[c] == "number":
-            arr = values.astype(float).to_numpy().copy()
-        else:
-            observed_values = values[~miss]
-            lv = np.array(sorted({bool(v) if kinds[c] == "boolean" else str(v) for v in observed_values}), dtype=object)
-            levels[c] = lv
-            index = {v: i for i, v in enumerate(lv)}
-            arr = np.array([index[bool(v) if kinds[c] == "boolean" else str(v)] if not m else np.nan for v, m in zip(values, miss)], dtype=float)
-        if miss.any():
-            arr[miss] = rng.choice(arr[~miss], size=int(miss.sum()))
-        frame[c] = arr
-    kinds_num = {c: ("number" if kinds[c] == "number" else "category") for c in usable}
+    coded = {c: _encode(out[c], kinds[c]) for c in columns if out.loc[donor, c].notna().any()}
+    for column in coded.values():
+        known = column.values[donor & ~column.missing]
+        for side, rng in sides:
+            gaps = side & column.missing
+            column.values[gaps] = rng.choice(known, size=int(gaps.sum()))
     for _ in range(sweeps):
-        for c in usable:
-            miss = missing[c]
-            if not miss.any():
-                continue
-            x = _design({k: (frame[k] if kinds_num[k] == "number" else frame[k].astype(int)) for k in usable}, kinds_num, {k: np.arange(len(levels[k])) for k in levels}, c)
-            observed = ~miss
-            if kinds_num[c] == "number":
-                frame[c][miss] = _pmm(x, frame[c], observed, rng)
-            else:
-                frame[c][miss] = _categorical(x, frame[c], len(levels[c]), observed, rng)
-    for c in usable:
-        miss = missing[c]
-        if not miss.any():
-            continue
-        if kinds[c] == "number":
-            filled = out[c].astype(float).to_numpy().copy()
-            filled[miss] = frame[c][miss]
-            out[c] = filled
-        else:
-            lv = levels[c]
-            col = out[c].astype(object).to_numpy().copy()
-            col[miss] = [lv[int(i)] for i in frame[c][miss]]
-            out[c] = pd.Series(col, index=out.index, dtype=object)
+        for name, column in coded.items():
+            x, known = _design(coded, name, donor), donor & ~column.missing
+            model = _matcher(x[known], column.values[known], sides[0][1]) if column.levels is None else _classifier(x[known], column.values[known], len(column.levels))
+            for side, rng in sides:
+                gaps = side & column.missing
+                if gaps.any():
+                    column.values[gaps] = model(x[gaps], rng)
+    for name, column in coded.items():
+        if column.missing.any():
+            cells = out[name].astype(float if column.levels is None else object).to_numpy().copy()
+            cells[column.missing] = column.values[column.missing] if column.levels is None else column.levels[column.values[column.missing].astype(int)]
+            out[name] = pd.Series(cells, index=out.index, dtype=cells.dtype)
     return out

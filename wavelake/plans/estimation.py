@@ -23,6 +23,8 @@ from wavelake.plans import jobs
 
 Z_95 = 1.959964
 BRR_DENOMINATOR = presets.REPLICATES * (1 - presets.FAY_FACTOR) ** 2
+#: Scores are centred on about their mean before squaring, for precision.
+SCORE_CENTRE = 500.0
 
 
 def _weights_array(domain: str) -> F.Column:
@@ -211,3 +213,38 @@ def country_mean_scores(spark: SparkSession, folder: str, level: str = "country"
     return out.select(
         "cycle", "area", "scale", "m", F.col("n_students").cast("long").alias("n_students"), "estimate", "sampling_variance", "imputation_variance", total.alias("total_variance"), F.sqrt(total).alias("se")
     )
+
+
+def school_variance(wide: DataFrame, domains: tuple[str, ...] = ("literacy", "math", "science")) -> DataFrame:
+    """Share of the score variance between schools, per cycle, country and domain.
+
+    Students with a school, a positive weight and a score count. Each draw is one row, summed by
+    school before anything is shuffled; the results are means over the draws.
+    """
+    draws = [
+        F.struct(F.lit(d).alias("domain"), F.lit(k).alias("k"), F.col(f"w_{d}_student_final").cast("double").alias("w"), (F.col(f"pv{k}{d}").cast("double") - SCORE_CENTRE).alias("y"))
+        for d in domains
+        for k in range(1, 11)
+    ]
+    rows = wide.where("school_uid IS NOT NULL").select("cycle", "country", "school_uid", F.inline(F.array(*draws))).where("w > 0 AND y IS NOT NULL")
+    groups = ["cycle", "country", "domain"]
+    used = wide.where("school_uid IS NOT NULL").select(
+        "cycle", "country", "school_uid", F.explode(F.array(*[F.when((F.col(f"w_{d}_student_final") > 0) & F.coalesce(*[F.col(f"pv{k}{d}") for k in range(1, 11)]).isNotNull(), d) for d in domains])).alias("domain")
+    ).where("domain IS NOT NULL").groupBy(*groups, "school_uid").count().groupBy(*groups).agg(F.count("*").alias("schools"), F.sum("count").alias("n_students"))
+    schools = rows.groupBy(*groups, "k", "school_uid").agg(
+        F.sum("w").alias("w"), F.sum(F.col("w") * F.col("y")).alias("wy"), F.sum(F.col("w") * F.col("y") ** 2).alias("wyy"), F.min("y").alias("low"), F.max("y").alias("high")
+    )
+    mean = F.sum("wy") / F.sum("w")
+    draw = schools.groupBy(*groups, "k").agg(
+        F.when(F.min("low") == F.max("high"), 0.0).otherwise(F.sum("wyy") / F.sum("w") - mean**2).alias("total"),
+        F.when((F.count("*") == 1) | (F.min("low") == F.max("high")), 0.0).otherwise(F.greatest(F.sum(F.col("wy") ** 2 / F.col("w")) / F.sum("w") - mean**2, F.lit(0.0))).alias("between"),
+    )
+    share = F.when(F.col("total") > 0, F.least(F.col("between") / F.col("total"), F.lit(1.0)))
+    means = draw.groupBy(*groups).agg(F.avg("total").alias("total_variance"), F.avg("between").alias("between_variance"), F.avg(share).alias("between_share"))
+    same = (used["cycle"] == means["cycle"]) & used["country"].eqNullSafe(means["country"]) & (used["domain"] == means["domain"])
+    return used.join(means, same).select(*[used[c] for c in groups], "schools", "n_students", "total_variance", "between_variance", "between_share")
+
+
+def school_level_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much it matters for scores which school a student attends."""
+    return school_variance(jobs.survey(spark, folder).wide)

@@ -174,45 +174,3 @@ def attach_measures(spark: SparkSession, folder: str, lk: Lookups, students: Dat
     deliveries = read_deliveries(spark, folder, with_order=True)
     measures = measure_records(deliveries, scale_rows(lk))
     return students.join(measures, list(LOCATOR), "left").select(*wide_columns(lk))
-
-
-def resume(spark: SparkSession, wide: DataFrame, folder: str, stage: str, lk: Lookups | None = None) -> DataFrame:
-    """Recompute ``stage`` and every later stage over a saved wide dataset.
-
-    Identifiers are kept from the saved data; raw covariates are re-read from the
-    deliveries and attached by ``student_uid`` (never by row position).
-    """
-    if stage not in STAGES:
-        raise ValueError(f"unknown stage {stage!r}; stages are {STAGES}")
-    if stage == "identifiers":
-        return harmonize(spark, folder, lk)
-    lk = load_lookups(spark, folder) if lk is None else lk
-    raw = one_per_student(identified_records(spark, folder, lk))
-    later = STAGES[STAGES.index(stage):]
-    recomputed = {
-        "covariates": ["age", "sex", "immigrant_generation", "speaks_test_language_at_home", "mothers_isced", "fathers_isced", "highest_isced"],
-        "grade": ["grade_lead", "grade_lag"],
-        "parental_education": ["parental_education", "parental_education_by_country"],
-        "indices": ["highest_isei", "escs"],
-        "sampling": fraction_columns(),
-    }
-    drop = [c for s in later for c in recomputed[s]]
-    raw_cols = ["grade", "pared", "hisei", "escs", "misced", "fisced", "gender", "immig", "language_at_home",
-                "birthplace_self", "birthplace_mother", "birthplace_father"]
-    base = wide.drop(*drop)
-    extra = [c for c in raw_cols if c not in base.columns]
-    if "age" in drop:
-        extra.append("age")
-    students = base.join(raw.select("student_uid", *[F.col(c) for c in extra]), "student_uid", "left")
-    if "covariates" in later:
-        students = add_covariates(students)
-    if "grade" in later:
-        students = grade.relative_grade(students)
-    if "parental_education" in later:
-        students = education.backfill_from_wave(students, donor_medians(students))
-        students = education.level_to_years(students, lk)
-    if "indices" in later:
-        students = occupation.merge_backports(students, read_table(spark, folder, "index_trend"))
-    if "sampling" in later:
-        students = students.join(sampling.weighted_fractions(students), "student_uid", "left")
-    return students.select(*wide_columns(lk))

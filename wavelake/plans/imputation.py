@@ -97,7 +97,7 @@ def status_layout(s: Survey) -> DataFrame:
     rows = imputed_rows(s)
     return rows.groupBy(*impute.GROUP_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.first("_status").alias("status"),
+        F.when(F.bool_or(F.col("_status") == "failed"), "failed").otherwise("ok").alias("status"),
         F.first("_message", ignorenulls=True).alias("message"),
     )
 

@@ -29,7 +29,7 @@ from wavelake.operators import (
     stats,
 )
 from wavelake.plans import harmonize
-from wavelake.plans.layouts import Survey
+from wavelake.plans.layouts import materialize, Survey
 from wavelake.sources import tables
 from wavelake.sources.waves import select_aliased as _select_aliased
 from wavelake.sources.waves import read_deliveries, stack_waves as _stack_waves
@@ -137,7 +137,9 @@ def ordinal_max_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_sentinels(spark: SparkSession, folder: str) -> DataFrame:
-    return sentinels.split_sentinels(survey(spark, folder).records)
+    """Sentinel codes of the raw records, stored as a table beside the wide layout."""
+    s = survey(spark, folder)
+    return materialize(spark, s.layout_path("sentinels"), lambda: sentinels.split_sentinels(s.records))
 
 
 # Student level.
@@ -163,7 +165,14 @@ def backfill_from_wave(spark: SparkSession, folder: str) -> DataFrame:
     return survey(spark, folder).wide.select("student_uid", "cycle", "parental_education_by_country")
 
 
+def ambiguous_index_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of re-issued indices that differing rows share, stored as a report; they match no student."""
+    s = survey(spark, folder)
+    return materialize(spark, s.layout_path("ambiguous_index_keys"), lambda: occupation.ambiguous_trend_keys(s.table("index_trend")))
+
+
 def merge_backports(spark: SparkSession, folder: str) -> DataFrame:
+    ambiguous_index_keys(spark, folder)
     return survey(spark, folder).wide.select("student_uid", "cycle", "highest_isei", "escs")
 
 

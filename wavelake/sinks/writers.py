@@ -26,8 +26,8 @@ def _spread_by_size(df: DataFrame, keys: Sequence[str], rows_per_file: int, salt
         c = F.col(k).eqNullSafe(F.col(f"_p_{k}"))
         cond = c if cond is None else cond & c
     sized = df.join(F.broadcast(sizes), cond, "left")
-    token = F.col(salt_col) if salt_col else F.monotonically_increasing_id()
-    salt = F.pmod(F.xxhash64(token), F.greatest(F.col("_files"), F.lit(1)))
+    token = [salt_col] if salt_col else df.columns  # the same for a task that is run again
+    salt = F.pmod(F.xxhash64(*token), F.greatest(F.col("_files"), F.lit(1)))
     return sized.withColumn("_salt", salt).repartition(*keys, "_salt").drop("_salt", "_files", *[f"_p_{k}" for k in keys])
 
 
@@ -57,7 +57,7 @@ def write_partitioned(
 def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS, *, zstd_level: int = ZSTD_LEVEL) -> None:
     """Replace only the partitions present in ``df``; every other partition is untouched."""
     (
-        df.repartition(*keys)
+        _spread_by_size(df, keys, DEFAULT_ROWS_PER_FILE, None)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")

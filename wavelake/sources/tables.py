@@ -126,28 +126,6 @@ def _declared(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*cols, *carry)
 
 
-def read_lookup_rows(spark: SparkSession, folder: str, name: str) -> tuple[T.StructType, list]:
-    """Read a lookup sheet with declared types, in file order, as driver-side rows.
-
-    Raises when the sheet exceeds ``LOOKUP_ROW_CAP`` rows.
-    """
-    schema = LOOKUP_SCHEMAS[name]
-    path = table_path(folder, name)
-    if path.endswith(".csv"):
-        raw = read_csv(spark, path, schema).select("*", F.col("_metadata.file_path").alias("_file"))
-        raw = raw.withColumn("_row", F.monotonically_increasing_id())
-    else:
-        raw = read_table(spark, folder, name, with_order=True)
-    typed = _declared(raw, schema)
-    rows = typed.limit(LOOKUP_ROW_CAP + 1).collect()
-    if len(rows) > LOOKUP_ROW_CAP:
-        raise ValueError(f"lookup sheet {name} has more than {LOOKUP_ROW_CAP} rows")
-    n = len(typed.columns) - 2
-    rows.sort(key=lambda r: (r["_file"], r["_row"]))
-    struct = T._parse_datatype_string(schema)
-    return struct, [T.Row(**{f.name: r[i] for i, f in enumerate(struct.fields[:n])}) for r in rows]
-
-
 @dataclass
 class Lookups:
     """The fixed-size reference sheets of a survey, as local relations in file order.

@@ -209,12 +209,3 @@ def read_deliveries(spark: SparkSession, folder: str, *, with_order: bool = Fals
         name: (read_table(spark, folder, name, with_order=with_order), cycles)
         for name, cycles in presets.DELIVERIES.items()
     }
-
-
-def raw_columns_union(deliveries: Mapping[str, tuple[DataFrame, Sequence[int]]]) -> DataFrame:
-    """All raw columns of all deliveries stacked by name, absent columns NULL."""
-    frames = [df for df, _ in deliveries.values()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
