@@ -118,7 +118,7 @@ def identify_languages(records: DataFrame, labelled: DataFrame) -> DataFrame:
     fused = F.array(*[F.get("likelihood", F.lit(i)) + F.log(F.get("prior", F.lit(i))) + sum((F.coalesce(F.get(f"{c}_logs", F.lit(i)), F.lit(0.0)) for c in ("declared", "suffix")), F.lit(0.0)) for i in n])
     rows = rows.withColumn("fused", fused).withColumn("probabilities", _normalised(F.col("fused")))
     names = F.array(*map(F.lit, langs))
-    best = lambda c: F.get(names, (F.array_position(c, F.array_max(c)) - 1).cast("int"))
+    best = lambda c: F.get(names, (F.array_position(c, F.array_max(c)) - 1).cast("int"))
     return rows.select("key", best(F.col("probabilities")).alias("language"), F.array_max("probabilities").alias("probability"), best(F.col("by_text")).alias("text_language"))
 
 

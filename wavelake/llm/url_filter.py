@@ -49,7 +49,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     canonical = F.regexp_extract("html", r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract("html", r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)""", 1)
     root = F.concat(F.regexp_extract("url", r"(?s)^(.*?://)", 1), host_of(F.col("url")))
-    target = lambda x: F.when(x.contains("://"), x).when(x != "", F.concat(root, F.when(x.startswith("/"), "").otherwise("/"), x))
+    target = lambda x: F.when(x.contains("://"), x).when(x != "", F.concat(root, F.when(x.startswith("/"), "").otherwise("/"), x))
     targets = F.array(plain_address(F.col("url")), target(canonical), target(refresh))
     links = pages.where("url IS NOT NULL").select("url", F.explode(targets).alias("alias"))
     return links.where("alias IS NOT NULL").unionByName(links.where("alias IS NOT NULL").select(F.col("alias").alias("url"), plain_address(F.col("alias")).alias("alias")).where("alias IS NOT NULL")).distinct()
