@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wavelake.functions import ordinal_max, pad_zero, repeatable_uniform, round_share, slash_key, tail
@@ -90,3 +91,23 @@ def test_repeatable_uniform_is_stable_and_in_range(spark):
     b = [r[0] for r in df.repartition(7).orderBy("k").select(repeatable_uniform(2024, F.lit("math"), "k")).collect()]
     assert all(0 <= x < 1 for x in a)
     assert sorted(a) == sorted(b)
+
+
+def test_group_quantiles_equal_numpy_on_hot_tied_and_null_groups(spark):
+    rng = np.random.default_rng(3)
+    groups = {
+        "hot": rng.normal(size=5000).tolist(),
+        "tied": [1.0] * 700 + [2.0] * 300 + [9.5],
+        None: rng.integers(0, 20, 150).astype(float).tolist(),
+        "single": [4.0],
+        "empty": [None, None],
+    }
+    df = spark.createDataFrame([(k, x) for k, xs in groups.items() for x in xs + [None]], "country string, x double")
+    probs = (0.0, 0.1, 0.5, 0.9, 1.0)
+    got = {r.country: r.q for r in stats.group_quantiles(df, ["country"], "x", probs).collect()}
+    assert set(got) == {"hot", "tied", None, "single"}
+    for country, q in got.items():
+        assert np.allclose(q, np.quantile(groups[country], probs), atol=1e-12)
+    summary = {r.country: r for r in stats.summary_stats(df, ["country"], "x").collect()}
+    assert summary["empty"].median is None and summary["empty"].n_null == 3
+    assert np.isclose(summary[None].q3, np.quantile(groups[None], 0.75))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,15 +18,17 @@ def check_unique(records: DataFrame, key: str = "student_uid") -> DataFrame:
     )
 
 
-def check_table(spark: SparkSession, checks: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Stack one-row check frames (check, value, expected, passed)."""
-    out = None
-    for name, df in checks:
-        row = df.select(
+def check_table(counts: DataFrame, checks: Mapping[str, tuple[str, Column, Column]]) -> DataFrame:
+    """One row (check, value, expected, passed) per check of a one-row table of counts, which
+    is worked out once for all of them. A check names the column that it looks at, what is
+    expected, and whether that holds."""
+    rows = [
+        F.struct(
             F.lit(name).alias("check"),
-            F.col("value").cast("double").alias("value"),
-            F.col("expected").cast("double").alias("expected"),
-            F.col("passed").cast("boolean").alias("passed"),
+            F.col(value).cast("double").alias("value"),
+            expected.cast("double").alias("expected"),
+            passed.cast("boolean").alias("passed"),
         )
-        out = row if out is None else out.unionByName(row)
-    return out
+        for name, (value, expected, passed) in checks.items()
+    ]
+    return counts.select(F.inline(F.array(*rows)))

@@ -38,13 +38,39 @@ def weighted_mean(df: DataFrame, keys: Sequence[str], value: str, weight: str) -
     )
 
 
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], ranges: int = 64) -> DataFrame:
+    """Exact interpolated quantiles: ``keys`` and ``q``, an array in the order of ``probs``.
+
+    Equal values are counted once. Approximate quantiles then cut each group into ``ranges``
+    of similar size, and their row counts tell which of them hold the wanted ranks. Only those
+    are sorted, each by its own task, so a group of any size is never gathered in one place.
+    NULL keys form a group; groups without a value are left out.
+    """
+    values = df.where(F.col(value).isNotNull()).groupBy(F.struct(*keys).alias("_group"), F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_n"))
+    steps = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    cuts = values.groupBy("_group").agg(F.percentile_approx("_v", steps).alias("_cuts"))
+    placed = values.join(cuts, "_group").select("_group", "_v", "_n", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_range"))
+    group = Window.partitionBy("_group")
+    sizes = placed.groupBy("_group", "_range").agg(F.sum("_n").alias("_size"))
+    sizes = sizes.select("_group", "_range", "_size", (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_before"), F.sum("_size").over(group).alias("_total"))
+    position = [(F.col("_total") - 1) * F.lit(float(p)) for p in probs]
+    wanted = F.array(*[f(x) for x in position for f in (F.floor, F.ceil)])
+    needed = sizes.where(F.exists(wanted, lambda r: (r >= F.col("_before")) & (r < F.col("_before") + F.col("_size")))).drop("_size")
+    end = F.col("_before") + F.sum("_n").over(Window.partitionBy("_group", "_range").orderBy("_v"))
+    ranked = placed.join(needed, ["_group", "_range"]).withColumn("_end", end)
+
+    def at(rank):
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col("_v")))
+
+    ends = [F.struct(at(F.floor(x)).alias("low"), at(F.ceil(x)).alias("high"), F.max(x - F.floor(x)).alias("part")) for x in position]
+    between = F.transform("_ends", lambda e: F.when(e["low"] == e["high"], e["low"]).otherwise(e["low"] + e["part"] * (e["high"] - e["low"])))
+    return ranked.groupBy("_group").agg(F.array(*ends).alias("_ends")).select("_group.*", between.alias("q"))
+
+
 def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Exact interpolated quantiles per key: one row per (key, p); empty groups left out."""
-    agg = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.percentile(value, F.array(*[F.lit(float(p)) for p in probs])).alias("_q")
-    )
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("_q").alias("value"))
-    return agg.select(*keys, F.inline(pairs))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("q").alias("value"))
+    return group_quantiles(df, keys, value, probs).select(*keys, F.inline(pairs))
 
 
 def binned_proportions(df: DataFrame, keys: Sequence[str], value: str, breaks: Sequence[float]) -> DataFrame:
@@ -66,24 +92,23 @@ def _num(x: float) -> str:
 
 def summary_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """n, NULL count, minimum, quartiles, maximum, mean and sample sd per key."""
-    q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    q = group_quantiles(df, keys, value, (0.25, 0.5, 0.75)).select(F.struct(*keys).alias("_group"), "q")
     agg = df.groupBy(*keys).agg(
         F.count(value).alias("n"),
         F.sum(F.col(value).isNull().cast("long")).alias("n_null"),
         F.min(value).alias("minimum"),
-        q.alias("_q"),
         F.max(value).alias("maximum"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("_sd"),
     )
-    return agg.select(
+    return agg.withColumn("_group", F.struct(*keys)).join(q, "_group", "left").select(
         *keys,
         "n",
         "n_null",
         "minimum",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        F.col("q")[0].alias("q1"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q3"),
         "maximum",
         "mean",
         F.when(F.col("n") >= 2, F.col("_sd")).alias("sd"),

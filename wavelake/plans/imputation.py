@@ -139,7 +139,7 @@ def imputation_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     for name, df in layouts.items():
         counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
         means = stats.weighted_mean(df, keys, "escs", "_w").select(*keys, F.col("mean").alias("mean_escs"))
-        qs = df.where(F.col("escs").isNotNull()).groupBy(*keys).agg(F.percentile("escs", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("_q"))
+        qs = stats.group_quantiles(df, keys, "escs", (0.1, 0.5, 0.9)).withColumnRenamed("q", "_q")
         part = (
             counts.join(means, [counts[k].eqNullSafe(means[k]) for k in keys], "left")
             .select(*[counts[k] for k in keys], "rows", "mean_escs")

@@ -338,15 +338,16 @@ def check_row_counts(spark: SparkSession, folder: str, limit: int = 5_000_000) -
     long_rows = s.long_of(["math"], ["student_uid"]).agg(F.count(F.lit(1)).alias("long_rows"))
     merged = occupation.merge_backports(wide.select("student_uid", "cycle", "nth_cycle", "economy_iso", "school_oid", "student_oid", F.lit(None).cast("double").alias("hisei"), "escs"), s.table("index_trend"))
     merge_rows = merged.agg(F.count(F.lit(1)).alias("merge_rows"))
-    base = wide_stats.crossJoin(long_rows).crossJoin(merge_rows)
+    parts = wide_stats.unionByName(long_rows, allowMissingColumns=True).unionByName(merge_rows, allowMissingColumns=True)
+    counts = parts.agg(*[F.max(c).alias(c) for c in parts.columns])
     return checks.check_table(
-        spark,
-        [
-            ("wide_ceiling", base.select(F.col("rows").alias("value"), F.lit(limit).alias("expected"), (F.col("rows") <= limit).alias("passed"))),
-            ("long_rows", base.select(F.col("long_rows").alias("value"), F.col("long_expected").alias("expected"), (F.col("long_rows") == F.col("long_expected")).alias("passed"))),
-            ("merge_rows", base.select(F.col("merge_rows").alias("value"), F.col("rows").alias("expected"), (F.col("merge_rows") == F.col("rows")).alias("passed"))),
-            ("uid_unique", base.select(F.col("rows").alias("value"), F.col("uids").alias("expected"), (F.col("rows") == F.col("uids")).alias("passed"))),
-        ],
+        counts,
+        {
+            "wide_ceiling": ("rows", F.lit(limit), F.col("rows") <= limit),
+            "long_rows": ("long_rows", F.col("long_expected"), F.col("long_rows") == F.col("long_expected")),
+            "merge_rows": ("merge_rows", F.col("rows"), F.col("merge_rows") == F.col("rows")),
+            "uid_unique": ("rows", F.col("uids"), F.col("rows") == F.col("uids")),
+        },
     )
 
 
@@ -355,11 +356,15 @@ def flagship_math_by_country(spark: SparkSession, folder: str, threshold: float
     countries whose home-language coverage reaches the threshold in at least k cycles."""
     s = survey(spark, folder)
     kept = cov.countries_meeting_k(s.coverage, "speaks_test_language_at_home", threshold, k)
-    long = cov.students_of(s.long_of(["math"], ["country", "student_uid", "w_math_student_final"]), kept)
-    usable = long.where(F.col("math").isNotNull() & F.col("w_math_student_final").isNotNull())
+    weight = F.col("w_math_student_final")
+    students = cov.students_of(s.wide, kept).where(weight.isNotNull())
+    draws = [F.array(*[F.col(f"pv{i}math") for i in range(1, n + 1)]) for n in (5, 10)]
+    scores = F.filter(F.when(F.col("cycle") >= 2015, draws[1]).otherwise(draws[0]), lambda x: x.isNotNull())
+    usable = students.select("cycle", "country", "student_uid", weight.alias("w"), scores.alias("scores")).where(F.size("scores") > 0)
+    total = F.aggregate("scores", F.lit(0.0), lambda a, x: a + x)
     return usable.groupBy("cycle", "country").agg(
-        (F.sum(F.col("w_math_student_final") * F.col("math")) / F.sum("w_math_student_final")).alias("mean_math"),
-        F.count_distinct("student_uid").alias("n_students"),
-        F.count(F.lit(1)).alias("n_draws"),
+        (F.sum(F.col("w") * total) / F.sum(F.col("w") * F.size("scores"))).alias("mean_math"),
+        F.count("student_uid").alias("n_students"),  # the wide layout has one row per student
+        F.sum(F.size("scores").cast("long")).alias("n_draws"),
     )
 
