@@ -84,10 +84,11 @@ def impute_groups(
     donor_rows: int = DONOR_ROWS,
     part_rows: int = PART_ROWS,
     sweeps: int = mice.SWEEPS,
+    key: str = "student_uid",
 ) -> DataFrame:
     """Impute ``model_columns`` of long ``rows`` per (cycle, country, region).
 
-    ``rows`` carries ``student_uid``, ``i``, the group keys, ``economy`` and the model
+    ``rows`` carries the student's ``key``, ``i``, the group keys, ``economy`` and the model
     columns. Returns the same columns (observed cells unchanged) plus ``_status``
     ('ok' or 'failed') and ``_message``.
     """
@@ -107,9 +108,9 @@ def impute_groups(
         c = F.col(k).eqNullSafe(F.col(f"_z_{k}"))
         zcond = c if zcond is None else zcond & c
     # A row is a donor if one of its observed columns needs it: the fewer rows observe a column, the more of them.
-    place = repeatable_uniform(seed, F.lit("donor"), F.concat_ws("/", "student_uid", "i"))
+    place = repeatable_uniform(seed, F.lit("donor"), F.concat_ws("/", key, "i"))
     needed = F.greatest(F.lit(0.0), *[F.when(F.col(c).isNotNull(), F.lit(float(donor_rows)) / F.col("_observed")[c]) for c in model])
-    own_part = F.pmod(F.xxhash64("student_uid"), F.col("_parts")).cast("int")
+    own_part = F.pmod(F.xxhash64(key), F.col("_parts")).cast("int")
     prepared = (
         rows.join(F.broadcast(p), cond, "left")
         .join(F.broadcast(sizes), zcond)
@@ -128,11 +129,11 @@ def impute_groups(
     bool_cols = [c for c in model if kinds[c] == "boolean"]
     out_names = [f.name for f in out_schema.fields]
 
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["student_uid", "i"], kind="stable").reset_index(drop=True)
+    def run(place: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values([key, "i"], kind="stable").reset_index(drop=True)
         chosen = [c for c in (pdf["_imputed"].iloc[0] or "").split(",") if c in model]
         base, own = pdf.drop(columns=helpers), (pdf["_own"] == pdf["_part"]).to_numpy()
-        *group, part = key
+        *group, part = place
         try:
             filled = mice.impute_frame(base, chosen, kinds, _group_seed(seed, tuple(group)), sweeps, pdf["_donor"].to_numpy(bool), int(part))[own]
             for c in bool_cols:

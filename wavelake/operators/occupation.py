@@ -4,8 +4,8 @@ Re-issued indices arrive keyed by cycle number, economy code and the last five
 digits of the school and student ids. Both sides are normalized to that key. The
 re-issued side is reduced to one row per key in a single aggregation (min and max
 of the whole row agree only when the key's rows are exact repeats), so ambiguous
-keys match nothing instead of multiplying students. The match runs on a narrow
-projection of the students and returns one row per ``student_uid``.
+keys match nothing instead of multiplying students. Students are joined on that key
+itself, so those without a ``student_uid`` get their indices too.
 """
 
 from __future__ import annotations
@@ -67,17 +67,11 @@ def ambiguous_trend_keys(trend: DataFrame) -> DataFrame:
     )
 
 
-def matched_trend(students: DataFrame, trend: DataFrame) -> DataFrame:
-    """Per ``student_uid``: the matched re-issued values (NULL when unmatched)."""
-    keys = students.select(
-        "student_uid",
-        F.col("nth_cycle").alias("_k_nth"),
-        F.col("economy_iso").alias("_k_cnt"),
-        *student_backport_key(),
-    )
-    t = unique_trend(trend)
+def match_trend(students: DataFrame, trend: DataFrame) -> DataFrame:
+    """``students`` with the re-issued ``escs_trend`` and ``hisei_trend`` (NULL when unmatched)."""
     on = ["_k_nth", "_k_cnt", "_k_school", "_k_student"]
-    return keys.join(t, on, "left").select("student_uid", "escs_trend", "hisei_trend")
+    keyed = students.select("*", F.col("nth_cycle").alias("_k_nth"), F.col("economy_iso").alias("_k_cnt"), *student_backport_key())
+    return keyed.join(unique_trend(trend).drop("homepos_trend"), on, "left").drop(*on)
 
 
 def clean_hisei(hisei: str = "hisei") -> Column:
@@ -96,25 +90,19 @@ def index_columns(hisei: str = "hisei", escs: str = "escs") -> dict[str, Column]
     return {"highest_isei": hisei_expr, "escs": escs_expr}
 
 
-def merge_backports(students: DataFrame, trend: DataFrame | None = None, *, matched: DataFrame | None = None) -> DataFrame:
+def merge_backports(students: DataFrame, trend: DataFrame) -> DataFrame:
     """Attach ``highest_isei`` and ``escs`` on the latest scale; rows never multiply.
 
     ``students`` carries the delivered ``hisei`` and ``escs``; they are replaced.
-    The match table (``matched_trend``, or computed here from ``trend``) has one row
-    per ``student_uid`` and joins back on that key.
     """
-    m = matched_trend(students, trend) if matched is None else matched
-    joined = students.join(m, "student_uid", "left")
-    cols = index_columns()
-    return joined.withColumns(cols).drop("escs_trend", "hisei_trend")
+    return match_trend(students, trend).withColumns(index_columns()).drop("escs_trend", "hisei_trend")
 
 
 def calibrated_indices(students: DataFrame, trend: DataFrame) -> DataFrame:
     """For calibrated cycles: delivered hisei and re-issued escs shifted by the offsets."""
     calibrated = [c for c, s in presets.INDEX_SOURCE.items() if s == "calibrated"]
     subset = students.where(F.col("cycle").isin(*calibrated))
-    m = matched_trend(subset, trend)
-    return subset.join(m, "student_uid", "left").select(
+    return match_trend(subset, trend).select(
         "student_uid",
         "cycle",
         (clean_hisei() + F.lit(presets.HISEI_OFFSET)).alias("hisei_calibrated"),

@@ -113,15 +113,19 @@ def replicate_fits(rows: DataFrame, groups: Sequence[str], outcome: str, predict
 
 
 def pool(fits: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Combine replicate and imputation estimates (Fay BRR, then Rubin's rules)."""
+    """Combine replicate and imputation estimates (Fay BRR, then Rubin's rules).
+
+    The estimates of an imputation, one per weight set, are gathered in one array, so the
+    fits are computed once. A NULL estimate makes the pooled statistics NULL.
+    """
     keys = [*groups, "term"]
-    full = fits.where("replicate = 0").select(*keys, "i", F.col("estimate").alias("_theta"))
-    reps = fits.where("replicate > 0").select(*keys, "i", F.col("estimate").alias("_rep"))
-    per_i = reps.join(full, [*keys, "i"]).groupBy(*keys, "i").agg(
-        F.sum((F.col("_rep") - F.col("_theta")) ** 2).alias("_ss"),
-        F.first("_theta").alias("_theta"),
-        F.max(F.col("_rep").isNull().cast("int")).alias("_null_rep"),
+    replicate = F.col("replicate") > 0
+    per_i = fits.groupBy(*keys, "i").agg(
+        F.max(F.when(~replicate, F.col("estimate"))).alias("_theta"),
+        F.collect_list(F.when(replicate, F.col("estimate"))).alias("_reps"),
+        F.bool_or(F.col("estimate").isNull()).cast("int").alias("_null_rep"),
     )
+    per_i = per_i.withColumn("_ss", F.aggregate("_reps", F.lit(0.0), lambda total, x: total + (x - F.col("_theta")) ** 2))
     pooled = per_i.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("int").alias("m"),
         F.avg("_theta").alias("_est"),
@@ -148,8 +152,8 @@ def pool(fits: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def _imputed_with_weights(spark: SparkSession, folder: str, domain: str) -> DataFrame:
     s = jobs.survey(spark, folder)
-    weights = s.wide.select("student_uid", f"w_{domain}_student_final", *[f"w_{domain}_student_r{r}" for r in range(1, presets.REPLICATES + 1)])
-    return s.imputed.drop("w_student_final", *[f"w_student_r{r}" for r in range(1, presets.REPLICATES + 1)], "f").join(weights, "student_uid")
+    weights = s.keyed_wide.select("record_key", f"w_{domain}_student_final", *[f"w_{domain}_student_r{r}" for r in range(1, presets.REPLICATES + 1)])
+    return s.keyed_imputed.drop("w_student_final", *[f"w_student_r{r}" for r in range(1, presets.REPLICATES + 1)], "f").join(weights, "record_key")
 
 
 def replicate_regression(spark: SparkSession, folder: str, outcome: str = "math", predictors: Sequence[str] = ("escs",), domain: str = "math", groups: Sequence[str] = ("cycle", "country")) -> DataFrame:

@@ -9,9 +9,11 @@ Stages, in order (each a DataFrame -> DataFrame step, one lazy plan):
 4. covariates: age, sex, immigration, home language, parental education;
 5. grade relative to the modal grade (small aggregate, broadcast back);
 6. 2000's parental schooling from 2003 medians (small aggregate, broadcast back);
-7. occupation and socio-economic indices from re-issued files (narrow match
-   table keyed by ``student_uid``, joined to the already student-partitioned rows);
-8. cumulative weight shares for nested subsamples (same narrow pattern).
+7. occupation and socio-economic indices from re-issued files (joined on their key);
+8. cumulative weight shares for nested subsamples (a narrow table, joined once).
+
+A student whose economy is in no lookup sheet has no ``student_uid``. ``record_key``
+identifies these students too, and joins one layout with another; it is not published.
 
 ``STAGES`` names them so a run can be resumed from a stage over a saved dataset.
 """
@@ -104,18 +106,18 @@ def identified_records(spark: SparkSession, folder: str, lk: Lookups) -> DataFra
 
 
 def one_per_student(records: DataFrame) -> DataFrame:
-    """One record per ``student_uid``: the latest delivered one.
+    """One record per ``student_uid``, the latest delivered one, with its ``record_key``.
 
     Exact repeats collapse; a re-sent record with the same ids supersedes the earlier
     delivery. Records without a ``student_uid`` are kept, with exact repeats removed.
     """
     key = F.coalesce(F.col("student_uid"), F.concat(F.lit("#"), F.col("_digest")))
-    w = Window.partitionBy("_dedupe").orderBy(F.col("_delivery").desc(), F.col("_file").desc(), F.col("_row").desc())
+    w = Window.partitionBy("record_key").orderBy(F.col("_delivery").desc(), F.col("_file").desc(), F.col("_row").desc())
     return (
-        records.withColumn("_dedupe", key)
+        records.withColumn("record_key", key)
         .withColumn("_n", F.row_number().over(w))
         .where("_n = 1")
-        .drop("_n", "_dedupe")
+        .drop("_n")
     )
 
 
@@ -145,14 +147,13 @@ def harmonize(spark: SparkSession, folder: str, lk: Lookups | None = None) -> Da
     """The wide dataset from the raw deliveries and lookup sheets in ``folder``."""
     lk = load_lookups(spark, folder) if lk is None else lk
     students = harmonize_students(spark, folder, lk)
-    return attach_measures(spark, folder, lk, students)
+    return attach_measures(spark, folder, lk, students).drop("record_key")
 
 
 def harmonize_students(spark: SparkSession, folder: str, lk: Lookups, base: DataFrame | None = None) -> DataFrame:
     """Student-level harmonization on narrow rows (identifiers, covariates, final weights).
 
-    Every side table (modal grades, donor medians, re-issued index matches, weight
-    shares) is computed from the same ``base`` and joined once, so the plan is a star
+    Every side table (modal grades, donor medians, re-issued indices, weight shares) is computed from the same ``base`` and joined once, so the plan is a star
     around one student table instead of a chain that repeats its lineage.
     """
     if base is None:
@@ -160,17 +161,16 @@ def harmonize_students(spark: SparkSession, folder: str, lk: Lookups, base: Data
     base = add_covariates(base)
     modes = grade.modal_grades(base)
     medians = donor_medians(base)
-    matched = occupation.matched_trend(base, read_table(spark, folder, "index_trend"))
-    fractions = sampling.weighted_fractions(base)
+    fractions = sampling.weighted_fractions(base, key="record_key")
     students = grade.relative_grade(base, modes)
     students = education.backfill_from_wave(students, medians)
     students = education.level_to_years(students, lk)
-    students = occupation.merge_backports(students, matched=matched)
-    return students.join(fractions, "student_uid", "left")
+    students = occupation.merge_backports(students, read_table(spark, folder, "index_trend"))
+    return students.join(fractions, "record_key", "left")
 
 
 def attach_measures(spark: SparkSession, folder: str, lk: Lookups, students: DataFrame) -> DataFrame:
     """Add plausible values and replicate weights of each student's chosen record."""
     deliveries = read_deliveries(spark, folder, with_order=True)
     measures = measure_records(deliveries, scale_rows(lk))
-    return students.join(measures, list(LOCATOR), "left").select(*wide_columns(lk))
+    return students.join(measures, list(LOCATOR), "left").select("record_key", *wide_columns(lk))

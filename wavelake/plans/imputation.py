@@ -3,7 +3,7 @@
 The imputed layout keeps one weight set (the literacy weights, renamed
 ``w_student_final``, ``w_student_r{k}`` and ``f``). It is built from three parts:
 the Python imputation (keys and model columns only), the student attributes of the
-wide layout (joined on ``student_uid``, one row per student, so the join moves the
+wide layout (joined on ``record_key``, one row per student, so the join moves the
 narrow side of each pair), and the re-derived covariates.
 """
 
@@ -55,7 +55,7 @@ def plan_table(s: Survey, quality: int = 50) -> DataFrame:
 
 def _model_rows(s: Survey) -> DataFrame:
     scales = [c for c in SCALES_IN_LONG if c in s.scales]
-    cols = ["student_uid", "i", "cycle", "country", "economy", "region", *scales, *presets.IMPUTATION_COVARIATES]
+    cols = ["record_key", "i", "cycle", "country", "economy", "region", *scales, *presets.IMPUTATION_COVARIATES]
     return s.long_of(scales, cols).select(*cols)
 
 
@@ -65,7 +65,7 @@ def imputed_rows(s: Survey) -> DataFrame:
     return materialize(
         s.spark,
         s.layout_path("imputed_rows"),
-        lambda: impute.impute_groups(_model_rows(s), plan_table(s), model),
+        lambda: impute.impute_groups(_model_rows(s), plan_table(s), model, key="record_key"),
     )
 
 
@@ -73,15 +73,17 @@ def imputed_layout(s: Survey) -> DataFrame:
     """The imputed long layout with re-derived covariates and the literacy weight set."""
     rows = imputed_rows(s).drop("_status", "_message", "cycle", "country", "economy", "region")
     replicate = [F.col(f"w_literacy_student_r{r}").alias(f"w_student_r{r}") for r in range(1, presets.REPLICATES + 1)]
-    attrs = s.wide.select(
+    attrs = s.keyed_wide.select(
+        "record_key",
         *harmonize.KEY_COLUMNS,
         F.col("w_literacy_student_final").alias("w_student_final"),
         *replicate,
         F.col("f_literacy").alias("f"),
     )
-    joined = attrs.join(rows, "student_uid", "inner")
+    joined = attrs.join(rows, "record_key")
     rederived = impute.rederive(joined, education.years_by_level(s.lookups), harmonize.donor_medians(jobs.students(s.spark, s.folder)))
     cols = [
+        "record_key",
         *harmonize.KEY_COLUMNS,
         "i",
         *harmonize.COVARIATE_COLUMNS,

@@ -158,7 +158,8 @@ class Survey:
         return materialize(self.spark, self.layout_path("records"), lambda: harmonize.identified_records(self.spark, self.folder, self.lookups))
 
     @cached_property
-    def wide(self) -> DataFrame:
+    def keyed_wide(self) -> DataFrame:
+        """The wide layout with ``record_key``, which also students without a ``student_uid`` have."""
         from wavelake.plans import harmonize
 
         def build() -> DataFrame:
@@ -167,7 +168,11 @@ class Survey:
             return harmonize.attach_measures(self.spark, self.folder, self.lookups, students)
 
         wide = materialize(self.spark, self.layout_path("wide"), build, ("cycle",))
-        return wide.select(*harmonize.wide_columns(self.lookups))
+        return wide.select("record_key", *harmonize.wide_columns(self.lookups))
+
+    @cached_property
+    def wide(self) -> DataFrame:
+        return self.keyed_wide.drop("record_key")
 
     @cached_property
     def long(self) -> DataFrame:
@@ -185,7 +190,7 @@ class Survey:
 
         pv = [f"pv{k}{sc}" for sc in scales for k in range(1, 11)]
         keep = [c for c in columns if c not in scales and c != "i"]
-        return reshape.pivot_plausible_values(self.wide.select(*dict.fromkeys(["cycle", *keep, *pv])), list(scales))
+        return reshape.pivot_plausible_values(self.keyed_wide.select(*dict.fromkeys(["cycle", *keep, *pv])), list(scales))
 
     @cached_property
     def stored_long(self) -> DataFrame:
@@ -212,11 +217,15 @@ class Survey:
         return materialize(self.spark, self.layout_path("coverage"), lambda: coverage.coverage(self.wide))
 
     @cached_property
-    def imputed(self) -> DataFrame:
+    def keyed_imputed(self) -> DataFrame:
         from wavelake.plans import imputation
 
         return materialize(self.spark, self.layout_path("imputed"), lambda: imputation.imputed_layout(self), ("cycle",))
 
+    @cached_property
+    def imputed(self) -> DataFrame:
+        return self.keyed_imputed.drop("record_key")
+
     @cached_property
     def impute_status(self) -> DataFrame:
         from wavelake.plans import imputation
