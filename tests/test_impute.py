@@ -125,8 +125,8 @@ def test_imputation_does_not_depend_on_partitioning(spark, imputed):
     s, _, _ = imputed
     rows = imputation._model_rows(s)
     model = [c for c in imputation.MODEL_COLUMNS]
-    a = impute.impute_groups(rows, imputation.plan_table(s), model).select("student_uid", "i", "math", "escs", "sex")
-    b = impute.impute_groups(rows.repartition(3), imputation.plan_table(s), model).select("student_uid", "i", "math", "escs", "sex")
+    a = impute.impute_groups(rows, imputation.plan_table(s), model, key="record_key").select("record_key", "i", "math", "escs", "sex")
+    b = impute.impute_groups(rows.repartition(3), imputation.plan_table(s), model, key="record_key").select("record_key", "i", "math", "escs", "sex")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -2,7 +2,6 @@
 
 from wavelake.functions.columns import (
     digits_only,
-    in_values,
     is_whole_number_text,
     pad_zero,
     repeatable_uniform,
@@ -16,7 +15,6 @@ from wavelake.functions.ordinal import ISCED_LEVELS, ordinal_label, ordinal_max,
 __all__ = [
     "ISCED_LEVELS",
     "digits_only",
-    "in_values",
     "is_whole_number_text",
     "ordinal_label",
     "ordinal_max",

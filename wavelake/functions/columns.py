@@ -8,8 +8,6 @@ exact halves up.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,11 +42,6 @@ def slash_key(*parts: Column | str) -> Column:
     return F.concat(*cols)
 
 
-def in_values(c: Column | str, values: Iterable) -> Column:
-    """Membership that is false, never NULL, for a NULL input."""
-    return F.coalesce(_col(c).isin(list(values)), F.lit(False))
-
-
 def round_share(k: Column | str, n: Column | str) -> Column:
     """k / n rounded to two decimals with exact halves rounded up; 0 when n is 0.
 

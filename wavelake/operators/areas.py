@@ -64,7 +64,7 @@ def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], *, h
     for k in keys:
         c = F.col(f"_l.{k}").eqNullSafe(F.col(f"_c_{k}"))
         guard_cond = c if guard_cond is None else guard_cond & c
-    guarded = joined.join(F.broadcast(counts), guard_cond, "left")
+    guarded = joined.join(counts, guard_cond, "left")
     message = F.lit(f"{what}: a key matches more than once")
     check = F.when((F.col("_nl") > 1) | (F.col("_nr") > 1), F.raise_error(message))
     cols = [F.col(f"_l.{k}").alias(k) for k in keys]

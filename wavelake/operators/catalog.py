@@ -13,9 +13,9 @@ from wavelake.sources.tables import Lookups
 def domain_catalog(lk: Lookups) -> DataFrame:
     """One row per (cycle, scale) tested: weight names, major and link status, draws, replicates."""
     sheet = lk.domain_suffixes
-    first = sheet.groupBy("scale").agg(F.min("_pos").alias("_first"))
-    scales = sheet.join(first, (sheet.scale == first.scale) & (sheet._pos == first._first), "left_semi")
-    tested = unpivot_cycles(scales.select("domain", "subdomain", "scale", *[f"c{c}" for c in CYCLES]), ["domain", "subdomain", "scale"], "suffix")
+    columns = ["domain", "subdomain", *[f"c{c}" for c in CYCLES]]
+    scales = sheet.groupBy("scale").agg(F.min_by(F.struct(*columns), "_pos").alias("first")).select("scale", "first.*")
+    tested = unpivot_cycles(scales, ["domain", "subdomain", "scale"], "suffix")
     tested = tested.where(F.col("suffix").isNotNull())
     major = None
     for cycle, domain in presets.MAJOR_DOMAIN.items():

@@ -132,4 +132,4 @@ def member_subset(wide: DataFrame, memberships: DataFrame, organization: str = "
         .distinct()
     )
     cols = ["student_uid", "cycle", "country", "country_iso", *[f"pv{k}math" for k in range(1, 11)], "w_math_student_final"]
-    return wide.join(F.broadcast(members), "country_iso", "left_semi").select(*cols)
+    return wide.join(members, "country_iso", "left_semi").select(*cols)

@@ -1,8 +1,8 @@
 """Harmonized identifiers: country, economy, region and nested keys.
 
-All record-level steps are narrow: lookups are small local relations joined by
-broadcast, and the only aggregate (regions per country, for the fallback rule) has
-one row per country code, a number bounded by the lookup sheets.
+All record-level steps are narrow: lookup sheets are joined on their codes, by broadcast
+as long as they are small, and the only aggregate (regions per country, for the fallback
+rule) has one row per country code.
 """
 
 from __future__ import annotations
@@ -13,40 +13,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavelake import CYCLES, presets
-from wavelake.functions import digits_only, in_values, pad_zero, slash_key, tail
+from wavelake.functions import digits_only, pad_zero, slash_key, tail
+from wavelake.operators.reshape import unpivot_cycles
 from wavelake.sources.tables import Lookups
 
 
-def _first_listing(rows, key) -> dict:
-    out: dict = {}
-    for r in rows:
-        k = key(r)
-        if k not in out:
-            out[k] = r
-    return out
-
-
 def area_codes(lk: Lookups) -> DataFrame:
     """Per raw economy code: its country code, country name and economy name.
 
     Countries are country-sheet codes that are not separate economies. An economy's
-    country is the parent of its first listing; names come from first listings. The
-    sheets are small and already loaded, so the table is derived from their rows and
-    enters the plan as a local relation.
+    country is the parent of its first listing; names come from first listings.
     """
-    countries = _first_listing(lk.rows["country_names"], lambda r: r["iso_alpha_3"])
-    econ = _first_listing(lk.rows["economies"], lambda r: r["economy"])
-    data = []
-    for code in countries:
-        if code is not None and code not in econ:
-            data.append((code, code, countries[code]["name"], countries[code]["name"]))
-    for code, r in econ.items():
-        if code is None:
-            continue
-        parent = r["country"]
-        name = countries[parent]["name"] if parent in countries else None
-        data.append((code, parent, name, r["name"] if r["name"] is not None else name))
-    return lk.spark.createDataFrame(data, "code string, country_iso string, country string, economy string")
+    countries = lk.country_names.groupBy("iso_alpha_3").agg(F.min_by("name", "_pos").alias("country_name"))
+    listed = F.min_by(F.struct("country", "name"), "_pos").alias("listed")
+    economies = lk.economies.where("economy IS NOT NULL").groupBy("economy").agg(listed).select("economy", F.col("listed.country").alias("parent"), F.col("listed.name").alias("own_name"))
+    whole = countries.where("iso_alpha_3 IS NOT NULL").join(economies, F.col("iso_alpha_3") == F.col("economy"), "left_anti")
+    parts = economies.join(countries, F.col("parent") == F.col("iso_alpha_3"), "left")
+    return whole.selectExpr("iso_alpha_3 AS code", "iso_alpha_3 AS country_iso", "country_name AS country", "country_name AS economy").unionByName(
+        parts.selectExpr("economy AS code", "parent AS country_iso", "country_name AS country", "coalesce(own_name, country_name) AS economy")
+    )
 
 
 def nth_cycle(cycle: Column | str = "cycle") -> Column:
@@ -63,7 +48,7 @@ def cycle_of_nth(nth: Column | str) -> Column:
 
 def resolve_country(records: DataFrame, lk: Lookups) -> DataFrame:
     """Add ``nth_cycle``, ``country_iso``, ``country`` and ``economy`` from ``economy_iso``."""
-    codes = F.broadcast(area_codes(lk)).alias("_codes")
+    codes = area_codes(lk).alias("_codes")
     out = records.alias("_r").join(codes, F.col("_r.economy_iso") == F.col("_codes.code"), "left")
     keep = [F.col(f"_r.{c}") for c in records.columns if c not in ("country_iso", "country", "economy", "nth_cycle")]
     return out.select(
@@ -130,20 +115,15 @@ def normalize_ids(records: DataFrame, rules: dict = presets.ID_RULES) -> DataFra
 
 def subnation_codes(lk: Lookups) -> DataFrame:
     """The sub-national sheet as one row per (country, cycle, raw code), first listing wins."""
-    seen: dict = {}
-    for r in lk.rows["subnations"]:
-        for c in CYCLES:
-            code = r[f"c{c}"]
-            if code is not None and (r["country_iso"], c, code) not in seen:
-                seen[(r["country_iso"], c, code)] = (r["country_iso"], c, code, r["subnation"])
-    return lk.spark.createDataFrame(list(seen.values()), "_s_country string, _s_cycle int, _s_code string, _s_name string")
+    codes = unpivot_cycles(lk.subnations, ["country_iso", "subnation", "_pos"], "_s_code").where("_s_code IS NOT NULL")
+    return codes.groupBy(F.col("country_iso").alias("_s_country"), F.col("cycle").alias("_s_cycle"), "_s_code").agg(F.min_by("subnation", "_pos").alias("_s_name"))
 
 
 def resolve_subnation(records: DataFrame, lk: Lookups, prefixes=presets.STRATUM_SUBNATION_PREFIXES) -> DataFrame:
     """Name the sub-national area from the raw code, then correct it by stratum prefix."""
     codes = subnation_codes(lk)
     joined = records.drop("subnation").join(
-        F.broadcast(codes),
+        codes,
         (F.col("country_iso") == F.col("_s_country"))
         & (F.col("cycle") == F.col("_s_cycle"))
         & (F.col("subnatio") == F.col("_s_code")),
@@ -156,11 +136,9 @@ def resolve_subnation(records: DataFrame, lk: Lookups, prefixes=presets.STRATUM_
 
 
 def region_rule_expression(lk: Lookups) -> Column:
-    """Compile the ordered first-match region rules into one CASE expression."""
-    rules = sorted(lk.rows["region_rules"], key=lambda r: r["rule_order"])
-    strata: dict[str, list[str]] = {}
-    for row in lk.rows["strata_lists"]:
-        strata.setdefault(row["region"], []).append(row["stratum"])
+    """Compile the ordered first-match region rules into one CASE expression. ``_listed_for``
+    holds the regions whose list has the record's stratum."""
+    rules = sorted(lk.settings("region_rules"), key=lambda r: r["rule_order"])
     expr = None
     for rule in rules:
         cond = F.coalesce(F.col("subnation") == F.lit(rule["subnation"]), F.lit(False))
@@ -169,8 +147,7 @@ def region_rule_expression(lk: Lookups) -> Column:
         if rule["except_cycle"] is not None:
             cond = cond & (F.col("cycle") != F.lit(rule["except_cycle"]))
         if rule["excluded_strata_of"] is not None:
-            listed = sorted(set(strata.get(rule["excluded_strata_of"], [])))
-            cond = cond & ~in_values(F.col("stratum"), listed)
+            cond = cond & ~F.coalesce(F.array_contains("_listed_for", rule["excluded_strata_of"]), F.lit(False))
         if rule["test_language_not"] is not None:
             cond = cond & F.coalesce(F.col("lang_of_test") != F.lit(rule["test_language_not"]), F.lit(False))
         value = F.lit(rule["region"]) if rule["region"] is not None else F.col("subnation")
@@ -180,7 +157,9 @@ def region_rule_expression(lk: Lookups) -> Column:
 
 def harmonize_regions(records: DataFrame, lk: Lookups) -> DataFrame:
     """Map sub-national areas to regions comparable across cycles (first matching rule)."""
-    return records.withColumn("region", region_rule_expression(lk).cast("string"))
+    lists = lk.strata_lists.where("region IS NOT NULL AND stratum IS NOT NULL").groupBy(F.col("stratum").alias("_listed")).agg(F.collect_set("region").alias("_listed_for"))
+    joined = records.join(lists, F.col("stratum") == F.col("_listed"), "left")
+    return joined.withColumn("region", region_rule_expression(lk).cast("string")).drop("_listed", "_listed_for")
 
 
 def count_distinct_with_null(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -215,14 +194,13 @@ def region_fallback(records: DataFrame, counts: DataFrame | None = None, suffix:
 
 def region_codes(lk: Lookups) -> DataFrame:
     """Region name -> region code, from sheet rows with code, country and name set."""
-    rows = [r for r in lk.rows["subnations"] if r["country_iso"] is not None and r["region_iso"] is not None and r["subnation"] is not None]
-    first = _first_listing(rows, lambda r: r["subnation"])
-    return lk.spark.createDataFrame([(k, r["region_iso"]) for k, r in first.items()], "_g_name string, _g_iso string")
+    named = lk.subnations.where("country_iso IS NOT NULL AND region_iso IS NOT NULL AND subnation IS NOT NULL")
+    return named.groupBy(F.col("subnation").alias("_g_name")).agg(F.min_by("region_iso", "_pos").alias("_g_iso"))
 
 
 def build_uids(records: DataFrame, lk: Lookups) -> DataFrame:
     """Add ``region_iso`` and six nested '/'-joined keys; a NULL part nulls deeper keys."""
-    codes = F.broadcast(region_codes(lk))
+    codes = region_codes(lk)
     joined = records.drop("region_iso").join(codes, F.col("region") == F.col("_g_name"), "left")
     region_iso = F.coalesce(F.col("_g_iso"), F.col("economy_iso"))
     country_uid = slash_key("cycle", "country_iso")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wavelake import presets
 from wavelake.operators import demographics, education, grade, identifiers, occupation, sampling
-from wavelake.sources.tables import Lookups, load_lookups, read_table
+from wavelake.sources.tables import Lookups, read_table
 from wavelake.sources.waves import LOCATOR, RECORD_META, canonical_records, measure_records, read_deliveries
 
 KEY_COLUMNS = (
@@ -71,7 +71,7 @@ STAGES = ("identifiers", "covariates", "grade", "parental_education", "indices",
 def scale_rows(lk: Lookups) -> list[dict]:
     """Scale catalogue rows (first listing of each scale), as dicts."""
     seen, out = set(), []
-    for r in lk.rows["domain_suffixes"]:
+    for r in lk.settings("domain_suffixes"):
         if r["scale"] not in seen:
             seen.add(r["scale"])
             out.append(r.asDict())
@@ -145,7 +145,7 @@ def donor_medians(students: DataFrame) -> DataFrame:
 
 def harmonize(spark: SparkSession, folder: str, lk: Lookups | None = None) -> DataFrame:
     """The wide dataset from the raw deliveries and lookup sheets in ``folder``."""
-    lk = load_lookups(spark, folder) if lk is None else lk
+    lk = Lookups(spark, folder) if lk is None else lk
     students = harmonize_students(spark, folder, lk)
     return attach_measures(spark, folder, lk, students).drop("record_key")
 

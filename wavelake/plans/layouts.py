@@ -19,7 +19,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavelake.sources.tables import LOOKUP_SCHEMAS, Lookups, load_lookups, table_path
+from wavelake.sources.tables import LOOKUP_SCHEMAS, Lookups, table_path
 
 SOURCE_TABLES = ("wave_2000", "wave_records", "index_trend", *LOOKUP_SCHEMAS)
 
@@ -144,7 +144,7 @@ class Survey:
 
     @cached_property
     def lookups(self) -> Lookups:
-        return load_lookups(self.spark, self.folder)
+        return Lookups(self.spark, self.folder)
 
     def table(self, name: str) -> DataFrame:
         from wavelake.sources.tables import read_table

@@ -2,24 +2,20 @@
 
 Raw deliveries grow with the survey and are read lazily, with the delivery order
 (file and row position) kept as columns so that later steps can prefer re-sent
-records. Lookup sheets are fixed-size reference tables: they are read once with
-declared types, checked against a row cap, and turned into local relations. That
-gives Catalyst exact sizes, so joins against them are broadcast joins whose size is
-proven rather than estimated.
+records. Lookup sheets are reference tables with declared types. They are usually small,
+and Spark then broadcasts them by itself; larger ones are joined by a shuffle.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOOKUP_ROW_CAP = 100_000
-"""Largest lookup sheet accepted; a larger one is not a lookup and is rejected."""
-
 _CYCLE_CODE_COLUMNS = ", ".join(f"c{c} string" for c in (2000, 2003, 2006, 2009, 2012, 2015, 2018, 2022))
 _POPULATION_STATISTICS = (
     "pop_15yo_total",
@@ -126,20 +122,17 @@ def _declared(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*cols, *carry)
 
 
-@dataclass
 class Lookups:
-    """The fixed-size reference sheets of a survey, as local relations in file order.
+    """The reference sheets of a survey, each a DataFrame under its name.
 
-    Each DataFrame has a ``_pos`` column (0-based position in the sheet) so that
-    "first listed wins" rules are explicit.
+    A sheet has a ``_pos`` column, its rows' place in the file, so that "first listed wins"
+    rules are explicit. Sheets are read and joined like any other table, whatever their size.
     """
 
-    spark: SparkSession
-    rows: dict[str, list] = field(default_factory=dict)
-    frames: dict[str, DataFrame] = field(default_factory=dict)
-
-    def frame(self, name: str) -> DataFrame:
-        return self.frames[name]
+    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str] = tuple(LOOKUP_SCHEMAS)):
+        self.spark = spark
+        self.frames = {name: _read_sheet(spark, folder, name) for name in names}
+        self._settings: dict[str, list[Row]] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         frames = self.__dict__.get("frames", {})
@@ -147,8 +140,14 @@ class Lookups:
             return frames[name]
         raise AttributeError(name)
 
+    def settings(self, name: str) -> list[Row]:
+        """Rows, in order, of a sheet that says which expressions and columns a job has."""
+        if name not in self._settings:
+            self._settings[name] = self.frames[name].orderBy("_pos").drop("_pos").collect()
+        return self._settings[name]
 
-def _sheet_rows_as_json(spark: SparkSession, folder: str, name: str) -> DataFrame:
+
+def _read_sheet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = LOOKUP_SCHEMAS[name]
     path = table_path(folder, name)
     if path.endswith(".csv"):
@@ -156,49 +155,13 @@ def _sheet_rows_as_json(spark: SparkSession, folder: str, name: str) -> DataFram
         raw = raw.withColumn("_row", F.monotonically_increasing_id())
     else:
         raw = read_table(spark, folder, name, with_order=True)
-    typed = _declared(raw, schema)
-    fields = [f.name for f in T._parse_datatype_string(schema).fields]
-    return typed.select(
-        F.lit(name).alias("sheet"),
-        "_file",
-        "_row",
-        F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"}).alias("json"),
-    ).limit(LOOKUP_ROW_CAP + 1)
-
-
-def load_lookups(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None) -> Lookups:
-    """Load lookup sheets from ``folder`` with declared types, all in one Spark job.
-
-    Each sheet is capped at ``LOOKUP_ROW_CAP`` rows; a larger sheet is rejected.
-    """
-    import json
-
-    names = names or tuple(LOOKUP_SCHEMAS)
-    parts = [_sheet_rows_as_json(spark, folder, n) for n in names]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    collected: dict[str, list] = {n: [] for n in names}
-    for r in stacked.collect():
-        collected[r["sheet"]].append((r["_file"], r["_row"], r["json"]))
-    out = Lookups(spark)
-    for name in names:
-        entries = sorted(collected[name], key=lambda e: (e[0], e[1]))
-        if len(entries) > LOOKUP_ROW_CAP:
-            raise ValueError(f"lookup sheet {name} has more than {LOOKUP_ROW_CAP} rows")
-        struct = T._parse_datatype_string(LOOKUP_SCHEMAS[name])
-        rows = []
-        for _, _, text in entries:
-            values = json.loads(text)
-            rows.append(T.Row(**{f.name: values.get(f.name) for f in struct.fields}))
-        schema = T.StructType(list(struct.fields) + [T.StructField("_pos", T.IntegerType(), False)])
-        out.rows[name] = rows
-        out.frames[name] = spark.createDataFrame([tuple(r) + (i,) for i, r in enumerate(rows)], schema)
-    return out
+    return _declared(raw, schema).select("*", F.struct("_file", "_row").alias("_pos")).drop("_file", "_row")
 
 
 def scan_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """One row per lookup sheet: its name, rows and declared columns."""
-    lk = load_lookups(spark, folder)
-    data = [(name, len(lk.rows[name]), len(T._parse_datatype_string(LOOKUP_SCHEMAS[name]).fields)) for name in LOOKUP_SCHEMAS]
-    return spark.createDataFrame(data, "table string, rows bigint, columns int")
+    parts = [
+        sheet.agg(F.lit(name).alias("table"), F.count("*").alias("rows"), F.lit(len(sheet.columns) - 1).alias("columns"))
+        for name, sheet in Lookups(spark, folder).frames.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
