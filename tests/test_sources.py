@@ -1,10 +1,11 @@
-"""Landing of deliveries: versions replace each other whatever the order of arrival."""
+"""Sources that change: deliveries replace each other whatever the order of arrival, and a survey
+whose files were replaced is read anew."""
 
 from __future__ import annotations
 
 import random
 
-from wavelake.plans.layouts import scratch_path
+from wavelake.plans.layouts import Survey, scratch_path
 from wavelake.sources.tables import read_table
 from wavelake.streaming.deliveries import land_deliveries, land_files, versioned_records
 
@@ -40,3 +41,14 @@ def test_files_in_any_order_sent_twice_and_over_a_restart(spark, small):
     landed = versioned_records(spark.read.parquet(f"{work}/arrived").drop("batch"))
     assert landed.where("counts").drop("counts").exceptAll(versioned_records(records).where("counts").drop("counts")).count() == 0
     assert landed.count() == records.distinct().count()
+
+
+def test_changed_source_is_read_anew(spark, tmp_path):
+    # Made-up memberships.
+    schema = "country_iso string, organization string, since int, until int"
+    write = lambda rows: spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{tmp_path}/memberships.parquet")
+    write([("ARB", "League", 1990, None)])
+    first = Survey.open(spark, str(tmp_path))
+    assert Survey.open(spark, str(tmp_path)) is first
+    write([("ARB", "League", 1990, None), ("BEL", "League of towns", 1995, 2001)])
+    assert Survey.open(spark, str(tmp_path)).fingerprint != first.fingerprint

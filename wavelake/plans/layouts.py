@@ -77,7 +77,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_MEMO: dict[tuple, object] = {}
+_OPEN: dict[tuple[str, str], Survey] = {}
 
 
 def materialize(
@@ -126,10 +126,11 @@ class Survey:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Survey:
-        key = ("survey", spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder)
-        if key not in _MEMO:
-            _MEMO[key] = cls(spark, folder)
-        return _MEMO[key]
+        """The survey in ``folder``; the one opened before, as long as its source files are the same."""
+        survey, key = cls(spark, folder), (spark.sparkContext.applicationId, folder)
+        if key not in _OPEN or _OPEN[key].fingerprint != survey.fingerprint:
+            _OPEN[key] = survey
+        return _OPEN[key]
 
     @cached_property
     def fingerprint(self) -> str:

@@ -44,18 +44,9 @@ def _raw_name(aliases: Mapping, cycle: int) -> str | None:
     return aliases[cycle] if cycle in aliases else aliases.get("default")
 
 
-_TYPES: dict[int, dict[str, str]] = {}
-
-
 def _types(df: DataFrame) -> dict[str, str]:
-    """Column name -> type name of a delivery, fetched from the JVM once per DataFrame."""
-    key = id(df)
-    cached = _TYPES.get(key)
-    if cached is None or cached.get("\0df") is not df:
-        cached = {f.name: f.dataType.typeName() for f in df.schema.fields}
-        cached["\0df"] = df
-        _TYPES[key] = cached
-    return cached
+    """Column name -> type name of a delivery."""
+    return {f.name: f.dataType.typeName() for f in df.schema.fields}
 
 
 def _q(name: str) -> str:
@@ -169,7 +160,7 @@ def _locator_sql(i: int, df: DataFrame) -> list[str]:
 
 def record_digest_sql(df: DataFrame) -> str:
     """SQL of a digest of the whole raw record (every delivered column): equal for exact repeats."""
-    raw = ", ".join(_q(c) for c in _types(df) if c not in ("_file", "_row", "\0df"))
+    raw = ", ".join(_q(c) for c in _types(df) if c not in ("_file", "_row"))
     return f"sha2(to_json(struct({raw})), 256)"
 
 
