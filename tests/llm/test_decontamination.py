@@ -20,3 +20,13 @@ def test_finds_questions_with_other_values_and_checks_that_they_agree(spark, odd
     kept = without_leaks(docs, items)
     assert kept.count() == docs.count() - 2 and kept.columns == docs.columns
     assert find_leaks(no_docs, items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_items_of_one_template_are_each_checked_against_their_own_values(spark):
+    # Made-up questions that differ in one number.
+    asked = "A trader has 5 crates of pears in the old barn behind the mill and then gets another {} crates of pears from the farm."
+    items = spark.createDataFrame([(1, asked.format(5)), (2, asked.format(7)), (3, asked.format(7))], "item_id long, text string")
+    docs = spark.createDataFrame([(10, f"Before. {asked.format(7)} After."), (11, asked.format(5))], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.n_changed for r in find_leaks(docs, items).collect()}
+    assert {k for k, changed in found.items() if not changed} == {(10, 2), (10, 3), (11, 1)}
+    assert (10, 1) not in found and without_leaks(docs, items).count() == 0

@@ -41,18 +41,22 @@ def _windows(words: Column, width: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width)))
 
 
-def benchmark_windows(benchmark: DataFrame, width: int, literals: int) -> DataFrame:
-    """Windows with at least ``literals`` words that are no placeholders, and the places and
-    values of their ``slots``. A window that several items share, with slots that repeat their
-    values alike, stands for the smallest ``item_id``."""
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """Each text once, numbered as ``item``, with the ``item_ids`` that have it, its template
+    ``words`` and the ``values`` behind them."""
+    texts = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").groupBy("text").agg(F.collect_set("item_id").alias("item_ids"))
     values = _values(F.col("text"))
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", F.split(values, " ").alias("values"), F.split(_template(values), " ").alias("words"))
-    rows = items.select("item_id", "values", "words", F.posexplode(_windows(F.col("words"), width)).alias("item_at", "window"))
+    return texts.select(F.monotonically_increasing_id().alias("item"), "item_ids", F.split(values, " ").alias("values"), F.split(_template(values), " ").alias("words"))
+
+
+def benchmark_windows(items: DataFrame, width: int, literals: int) -> DataFrame:
+    """Windows of each item with at least ``literals`` words that are no placeholders, and the
+    places and values of their ``slots``. Items made from one template share windows, but each
+    has its own values, so a window is listed for every item that has it."""
+    rows = items.select("item", "values", "words", F.posexplode(_windows(F.col("words"), width)).alias("item_at", "window"))
     places = F.filter(F.sequence("item_at", F.col("item_at") + width - 1), lambda i: F.get("words", i).isin(_NAME, _NUMBER, _UNIT))
     slots = F.transform(places, lambda i: F.struct(i.alias("at"), F.get("values", i).alias("value")))
-    rows = rows.withColumn("slots", slots).where(F.size("slots") <= width - literals)
-    pattern = F.transform("slots", lambda x: F.array_position("slots.value", x["value"]))
-    return rows.groupBy("window", pattern.alias("pattern")).agg(F.min(F.struct("item_id", "item_at", "slots")).alias("first")).select("window", "first.*")
+    return rows.select("window", "item", "item_at", slots.alias("slots")).where(F.size("slots") <= width - literals)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, literals: int = LITERALS) -> DataFrame:
@@ -63,20 +67,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, liter
     fewer than ``width`` words are too common in ordinary text to be looked for. Documents that
     share a ``doc_id`` are reported as one, and so are items; null ids are not reported.
     """
-    known = cut_lineage(benchmark_windows(benchmark, width, literals))
+    items = cut_lineage(benchmark_items(benchmark))
+    known = cut_lineage(benchmark_windows(items, width, literals))
     if known.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     words = docs.select("doc_id", F.split(_template(_values(F.col("text"))), " ").alias("words"))
     windows = words.select("doc_id", F.posexplode(_windows(F.col("words"), width)).alias("at", "window"))
-    runs = windows.join(known, "window").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    runs = windows.join(known, "window").groupBy("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
     runs = runs.agg(F.count("*").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     found = docs.join(runs, "doc_id").withColumn("values", F.split(_values(F.col("text")), " "))
     pairs = F.transform("slots", lambda x: F.struct(x["value"].alias("asked"), F.get("values", x["at"] + F.col("shift")).alias("given")))
-    found = found.select("doc_id", "item_id", "n_windows", F.array_distinct(pairs).alias("pairs"))
+    found = found.select("doc_id", "item", "n_windows", F.array_distinct(pairs).alias("pairs"))
     consistent = found.where(F.size("pairs") == F.size(F.array_distinct("pairs.asked")))
     changed = F.size(F.filter("pairs", lambda x: ~x["asked"].eqNullSafe(x["given"])))
-    return consistent.groupBy("doc_id", "item_id").agg(F.sum("n_windows").alias("n_windows"), F.max(F.size("pairs")).alias("n_slots"), F.max(changed).alias("n_changed"))
+    named = consistent.join(items.select("item", F.explode("item_ids").alias("item_id")), "item")
+    return named.groupBy("doc_id", "item_id").agg(F.sum("n_windows").alias("n_windows"), F.max(F.size("pairs")).alias("n_slots"), F.max(changed).alias("n_changed"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
