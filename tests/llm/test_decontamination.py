@@ -30,3 +30,13 @@ def test_items_of_one_template_are_each_checked_against_their_own_values(spark):
     found = {(r.doc_id, r.item_id): r.n_changed for r in find_leaks(docs, items).collect()}
     assert {k for k, changed in found.items() if not changed} == {(10, 2), (10, 3), (11, 1)}
     assert (10, 1) not in found and without_leaks(docs, items).count() == 0
+
+
+def test_finds_exact_copies_of_questions_dense_in_names_and_numbers(spark):
+    # Made-up questions.
+    names = "Who wrote The Lord of the Rings, The Hobbit and The Silmarillion in England?"
+    sums = "Add 12 and 7 and 31 and 5 and 64 and 9 and 18."
+    items = spark.createDataFrame([(1, names), (2, sums)], "item_id long, text string")
+    texts = [(10, f"They asked: {names} Nobody knew."), (11, f"First task. {sums}"), (12, "Add 13 and 8 and 32 and 6 and 65 and 10 and 19.")]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.n_changed) for r in found} == {(10, 1, 0), (11, 2, 0)}

@@ -1,7 +1,8 @@
 """Benchmark questions in training documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of
-template words are hashed and joined with those of the benchmark. A match may still be chance,
+template words are hashed and joined with those of the benchmark. Where little but placeholders
+would be left of a window, its own words are hashed instead. A match may still be chance,
 so the values behind the placeholders are compared: where the question has one value twice,
 the document must, too. All of it is DataFrame expressions, so it runs inside the JVM.
 """
@@ -35,28 +36,64 @@ def _template(values: Column) -> Column:
     return F.regexp_replace(numbers, rf"(?<={_NUMBER} )(?:{'|'.join(UNITS.split())})(?![^ ])", _UNIT)
 
 
-def _windows(words: Column, width: int) -> Column:
-    """Hash of each window of template words, in order."""
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width)))
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Template ``words`` in place of ``text``, and the ``marked`` text behind them."""
+    marked = texts.withColumn("marked", _values(F.col("text"))).drop("text")
+    return marked.withColumn("words", F.split(_template(F.col("marked")), " "))
+
+
+def _plain(marked: Column) -> Column:
+    """The values behind template words, in lower case."""
+    return F.split(F.lower(F.translate(marked, _NAME, "")), " ")
+
+
+def _is_slot(word: Column) -> Column:
+    return word <= _UNIT  # placeholders sort before letters and digits
+
+
+def _dense_starts(width: int, most: int) -> Column:
+    """First words of the windows that hold more than ``most`` of the ``places``, which count from 1.
+    Each place gives the windows in which it is the first one."""
+
+    def starts(place: Column, k: Column) -> Column:
+        last = F.get("places", k + most)
+        low = F.greatest(F.coalesce(F.get("places", k - 1), F.lit(0)) + 1, last - width + 1)
+        high = F.least(place, F.size("words") - width + 1)
+        return F.when(last.isNotNull() & (low <= high), F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+    return F.flatten(F.transform("places", starts))
+
+
+def _windows(texts: DataFrame, width: int, literals: int) -> DataFrame:
+    """A row for each window: its place ``at`` and the hash ``window`` of its ``words``. Windows in
+    which fewer than ``literals`` words are no placeholders have a second row, ``exact``, with the
+    hash of their own words."""
+    # Columns that a lambda reads are used twice, or Spark would work them out anew for each window.
+    texts = texts.withColumn("places", F.array_compact(F.transform("words", lambda word, i: F.when(_is_slot(word), i + 1))))
+    texts = texts.withColumn("dense", _dense_starts(width, width - literals))
+    texts = texts.withColumn("plain", F.when(F.size("dense") > 0, _plain(F.col("marked"))))
+    all_starts = F.when(F.size("words") >= width, F.sequence(F.lit(1), F.size("words") - width + 1)).otherwise(F.array().cast("array<int>"))
+    row = lambda words, exact: lambda i: F.struct((i - 1).alias("at"), F.xxhash64(F.slice(words, i, width)).alias("window"), F.lit(exact).alias("exact"))
+    dense_starts = F.when(F.col("plain").isNotNull(), F.col("dense")).otherwise(F.array().cast("array<int>"))
+    windows = F.concat(F.transform(all_starts, row("words", False)), F.transform(dense_starts, row("plain", True)))
+    return texts.select("*", F.explode(windows).alias("_found")).select("*", "_found.*").drop("_found", "places", "dense", "plain")
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """Each text once, numbered as ``item``, with the ``item_ids`` that have it, its template
     ``words`` and the ``values`` behind them."""
     texts = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").groupBy("text").agg(F.collect_set("item_id").alias("item_ids"))
-    values = _values(F.col("text"))
-    return texts.select(F.monotonically_increasing_id().alias("item"), "item_ids", F.split(values, " ").alias("values"), F.split(_template(values), " ").alias("words"))
+    return _with_words(texts).withColumn("item", F.monotonically_increasing_id()).withColumn("values", _plain(F.col("marked")))
 
 
 def benchmark_windows(items: DataFrame, width: int, literals: int) -> DataFrame:
-    """Windows of each item with at least ``literals`` words that are no placeholders, and the
-    places and values of their ``slots``. Items made from one template share windows, but each
-    has its own values, so a window is listed for every item that has it."""
-    rows = items.select("item", "values", "words", F.posexplode(_windows(F.col("words"), width)).alias("item_at", "window"))
-    places = F.filter(F.sequence("item_at", F.col("item_at") + width - 1), lambda i: F.get("words", i).isin(_NAME, _NUMBER, _UNIT))
+    """Windows of each item, and the places and values of their ``slots``. Items made from one
+    template share windows, but each has its own values, so a window is listed for every item
+    that has it."""
+    rows = _windows(items, width, literals).withColumnRenamed("at", "item_at")
+    places = F.filter(F.sequence("item_at", F.col("item_at") + width - 1), lambda i: _is_slot(F.get("words", i)))
     slots = F.transform(places, lambda i: F.struct(i.alias("at"), F.get("values", i).alias("value")))
-    return rows.select("window", "item", "item_at", slots.alias("slots")).where(F.size("slots") <= width - literals)
+    return rows.select("window", "item", "item_at", "exact", slots.alias("slots")).where(F.col("exact") | (F.size("slots") <= width - literals)).drop("exact")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, literals: int = LITERALS) -> DataFrame:
@@ -72,11 +109,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, liter
     if known.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    words = docs.select("doc_id", F.split(_template(_values(F.col("text"))), " ").alias("words"))
-    windows = words.select("doc_id", F.posexplode(_windows(F.col("words"), width)).alias("at", "window"))
+    windows = _windows(_with_words(docs), width, literals).select("doc_id", "at", "window")
     runs = windows.join(known, "window").groupBy("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
     runs = runs.agg(F.count("*").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    found = docs.join(runs, "doc_id").withColumn("values", F.split(_values(F.col("text")), " "))
+    found = docs.join(runs, "doc_id").withColumn("values", _plain(_values(F.col("text"))))
     pairs = F.transform("slots", lambda x: F.struct(x["value"].alias("asked"), F.get("values", x["at"] + F.col("shift")).alias("given")))
     found = found.select("doc_id", "item", "n_windows", F.array_distinct(pairs).alias("pairs"))
     consistent = found.where(F.size("pairs") == F.size(F.array_distinct("pairs.asked")))
