@@ -40,3 +40,22 @@ def test_finds_exact_copies_of_questions_dense_in_names_and_numbers(spark):
     texts = [(10, f"They asked: {names} Nobody knew."), (11, f"First task. {sums}"), (12, "Add 13 and 8 and 32 and 6 and 65 and 10 and 19.")]
     found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
     assert {(r.doc_id, r.item_id, r.n_changed) for r in found} == {(10, 1, 0), (11, 2, 0)}
+
+
+def test_a_shared_opening_is_no_leak_but_most_of_a_question_or_a_long_run_is(spark):
+    # Made-up questions.
+    short = "Which of the following is the best example of a chemical change that takes place in a kitchen?"
+    long = " ".join(f"{a}{b}" for a in "bcdfghjklm" for b in ("ale", "ine", "ost", "urn", "ead", "oil"))
+    items = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
+    texts = [
+        (10, "We asked which of the following is the best example of good writing, and nobody in the room could say."),
+        (11, f"Before. {short} After."),
+        (12, short.replace("chemical change that", "chemical change which")),
+        (13, short.replace("best example", "very best example")),
+        (14, "Then " + " ".join(long.split()[20:46]) + " and no more."),
+        (15, "Then " + " ".join(long.split()[20:30]) + " and no more."),
+        (16, " ".join(short.split()[1:]) + " After."),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(11, 1), (12, 1), (13, 1), (14, 2), (16, 1)}
+    assert {r.doc_id for r in without_leaks(docs, items).collect()} == {10, 15}

@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders. W
 template words are hashed and joined with those of the benchmark. Where little but placeholders
 would be left of a window, its own words are hashed instead. A match may still be chance,
 so the values behind the placeholders are compared: where the question has one value twice,
-the document must, too. All of it is DataFrame expressions, so it runs inside the JVM.
+the document must, too. And a stock phrase is no leak: most of the question or a long run of its
+words has to be there. All of it is DataFrame expressions, so it runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ from pyspark.sql import functions as F
 from wavelake.llm.graph import cut_lineage
 
 WINDOW, LITERALS = 8, 5
+#: A document gives an item away if it has this share of the item's words in place, or as many
+#: matching windows as a run of so many words has.
+LEAST_SHARE, LONG_RUN = 0.8, 24
+#: Words added to a question or left out move the others by so many places at most.
+_SLIP = 3
 #: Up to so many benchmark windows (about 50 MB) are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 UNITS = "mm cm m km ft inches miles mg g kg lb pounds tons ml l litres liters gallons s sec seconds min minutes h hours days weeks months years percent degrees dollars cents euros usd eur gbp mph kmh hz khz mhz w kw v volts watts joules"
@@ -96,8 +102,15 @@ def benchmark_windows(items: DataFrame, width: int, literals: int) -> DataFrame:
     return rows.select("window", "item", "item_at", "exact", slots.alias("slots")).where(F.col("exact") | (F.size("slots") <= width - literals)).drop("exact")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, literals: int = LITERALS) -> DataFrame:
-    """One row for each document and benchmark item of which it holds ``width`` words or more.
+def _in_line(column: str) -> Column:
+    """The document's ``column`` where the item's words would be, null before its first word."""
+    before = F.array_repeat(F.lit(None).cast("string"), F.greatest(-F.col("shift"), F.lit(0)))
+    return F.concat(before, F.slice(column, F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("asked") + F.least(F.col("shift"), F.lit(0))))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, literals: int = LITERALS, share: float = LEAST_SHARE, long_run: int = LONG_RUN) -> DataFrame:
+    """One row for each document and benchmark item that it gives away: it has ``share`` of the
+    item's words, or a run of ``long_run`` words.
 
     ``n_windows`` windows match; of the ``n_slots`` placeholders in them, ``n_changed`` have
     another value than in the benchmark. Null texts hold nothing and are in nothing. Items of
@@ -111,14 +124,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, liter
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     windows = _windows(_with_words(docs), width, literals).select("doc_id", "at", "window")
     runs = windows.join(known, "window").groupBy("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-    runs = runs.agg(F.count("*").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    found = docs.join(runs, "doc_id").withColumn("values", _plain(_values(F.col("text"))))
-    pairs = F.transform("slots", lambda x: F.struct(x["value"].alias("asked"), F.get("values", x["at"] + F.col("shift")).alias("given")))
-    found = found.select("doc_id", "item", "n_windows", F.array_distinct(pairs).alias("pairs"))
+    runs = runs.agg(F.size(F.collect_set("item_at")).alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    found = _with_words(docs.join(runs, "doc_id")).withColumn("plain", _plain(F.col("marked")))
+    found = found.join(items.select("item", F.col("words").alias("asked_words"), F.col("values").alias("asked")), "item")
+    found = found.select("doc_id", "item", "n_windows", "slots", "asked_words", "asked", _in_line("words").alias("given_words"), _in_line("plain").alias("given"))
+    found = found.withColumn("line", F.arrays_zip("asked_words", "asked", "given_words", "given"))
+    near = lambda i: F.slice("given", F.greatest(i + 1 - _SLIP, F.lit(1)), 2 * _SLIP + 1)
+    same = lambda x, i: x["asked_words"].eqNullSafe(x["given_words"]) | F.array_contains(near(i), x["asked"])
+    in_place = F.array_compact(F.transform("line", lambda x, i: F.when(same(x, i), i)))
+    pairs = F.transform("slots", lambda x: F.struct(x["value"].alias("asked"), F.get("line", x["at"])["given"].alias("given")))
+    found = found.select("doc_id", "item", "n_windows", F.size("line").alias("n_words"), in_place.alias("in_place"), F.array_distinct(pairs).alias("pairs"))
     consistent = found.where(F.size("pairs") == F.size(F.array_distinct("pairs.asked")))
     changed = F.size(F.filter("pairs", lambda x: ~x["asked"].eqNullSafe(x["given"])))
-    named = consistent.join(items.select("item", F.explode("item_ids").alias("item_id")), "item")
-    return named.groupBy("doc_id", "item_id").agg(F.sum("n_windows").alias("n_windows"), F.max(F.size("pairs")).alias("n_slots"), F.max(changed).alias("n_changed"))
+    whole = consistent.groupBy("doc_id", "item", "n_words").agg(
+        F.sum("n_windows").alias("n_windows"), F.max("n_windows").alias("longest"), F.max(F.size("pairs")).alias("n_slots"), F.max(changed).alias("n_changed"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("in_place")))).alias("n_in_place"),
+    )
+    leaks = whole.where((F.col("n_in_place") >= share * F.col("n_words")) | (F.col("longest") > long_run - width))
+    named = leaks.join(items.select("item", F.explode("item_ids").alias("item_id")), "item")
+    return named.groupBy("doc_id", "item_id").agg(F.sum("n_windows").alias("n_windows"), F.max("n_slots").alias("n_slots"), F.max("n_changed").alias("n_changed"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
