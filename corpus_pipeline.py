@@ -3,7 +3,8 @@
 Five stages, each with one job of ``wavelake.llm``: toxic documents go, one document of each
 group of near-duplicates stays, passages repeated from earlier documents are cut, documents
 that give away benchmark questions go, and what remains is tokenized. Each stage's result is
-stored before the next one reads it.
+stored before the next one reads it. The first one numbers the rows, as ids may be missing or
+repeated; the number is stored with them.
 
     corpus_pipeline.run(spark, "s3://bucket/corpus").write.parquet(...)
 
@@ -15,9 +16,12 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavelake.llm import bpe, decontamination, graph, simhash, substring_dedup, toxicity
 
+ROW_KEY = "row_key"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -25,14 +29,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without those that the classifier rejects. It learns from all labelled
-    documents of the corpus, also from those that an earlier stage may have dropped."""
+    documents of the corpus, also from those that an earlier stage may have dropped. Adds the
+    number of each row."""
     labelled = toxicity.labelled_kinds(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
-    return toxicity.without_toxic(docs, labelled)
+    return toxicity.without_toxic(docs, labelled).withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document of smallest id of each group of near-duplicates."""
-    return simhash.keep_one_per_group(docs)
+    return simhash.keep_one_per_group(docs, ROW_KEY)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontamination.without_leaks(docs, _table(spark, folder, "benchmark"))
+    return decontamination.without_leaks(docs, _table(spark, folder, "benchmark"), ROW_KEY)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -145,9 +145,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, liter
     return named.groupBy("doc_id", "item_id").agg(F.sum("n_windows").alias("n_windows"), F.max("n_slots").alias("n_slots"), F.max("n_changed").alias("n_changed"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, same columns."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents that hold no benchmark item, same columns. ``key`` is a stored column that
+    tells rows apart; rows in which it is null stay."""
+    leaks = find_leaks(docs.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    return docs.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:

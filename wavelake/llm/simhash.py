@@ -119,10 +119,15 @@ def near_duplicates(
     return prints.join(ids, "fingerprint").select(id_column, text.alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
-    """The documents without those that have a near-duplicate of smaller id in their group."""
-    found = near_duplicates(docs, shingle=shingle, max_distance=max_distance)
-    return docs.join(found.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def keep_one_per_group(docs: DataFrame, key: str = "doc_id", shingle: int = 3, max_distance: int = 3) -> DataFrame:
+    """The documents without those that have a near-duplicate of smaller ``doc_id`` in their group.
+
+    ``key`` is a stored column that tells rows apart. If ids are missing or repeated, it decides
+    between equal ones; a row without an id only stays if no row of its group has one.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col(key).alias("key"))
+    found = near_duplicates(docs.select(rank.alias("rank"), "text"), "rank", shingle=shingle, max_distance=max_distance)
+    return docs.join(found.where("rank > component_id").select(F.col("rank.key").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

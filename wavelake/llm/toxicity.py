@@ -156,9 +156,15 @@ def labelled_kinds(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents, same columns, whose probability to be toxic is below ``threshold``."""
-    toxic = score(docs, fit_chain(labelled, [*KINDS, "toxic"])).where(F.col("toxic") >= threshold)
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents, same columns, whose probability to be toxic is below ``threshold``. Each row
+    is judged by its own text, whatever its ``doc_id``."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_chain(labelled, [*KINDS, "toxic"]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            yield batch.filter(pa.array(shared.value.probabilities(batch["text"])[:, -1] < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def toxicity(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
