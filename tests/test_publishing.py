@@ -42,3 +42,10 @@ def test_aligned_indices_are_stored_with_unmatched_rows(spark, small):
     aligned = spark.read.parquet(jobs.survey(spark, small).layout_path("aligned"))
     assert fits.where("cycle IS NULL").count() == 2
     assert aligned.where(F.col("escs_prev").isNull()).count() and aligned.where(F.col("escs_curr").isNull()).count()
+
+
+def test_aligned_indices_are_made_by_many_tasks_and_written_as_one_file(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 100, 1, 4).withColumn("task", F.spark_partition_id())
+    monkeypatch.setattr(jobs, "compare_versions_table", lambda *_: rows)
+    stored = publishing.compare_versions(spark, "", f"{tmp_path}/aligned")
+    assert stored.select("task").distinct().count() == 4 and len(stored.inputFiles()) == 1
