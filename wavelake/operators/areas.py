@@ -32,11 +32,12 @@ def add_parent_rows(areas: DataFrame) -> DataFrame:
 
 
 def filter_entity_level(areas: DataFrame, level: str) -> DataFrame:
-    """Areas at one level: 'country', 'economy' (separate economies) or 'region'."""
+    """Areas at one level: 'country' (with each region that it is sampled by), 'economy' (separate
+    economies) or 'region' (neither the country nor the economy itself)."""
     conds = {
-        "country": (F.col("economy") == F.col("country")) & (F.col("region") == F.col("economy")),
+        "country": F.col("economy") == F.col("country"),
         "economy": F.col("economy") != F.col("country"),
-        "region": F.col("region") != F.col("economy"),
+        "region": (F.col("region") != F.col("country")) & (F.col("region") != F.col("economy")),
     }
     if level not in conds:
         raise ValueError(f"level must be one of {sorted(conds)}")
@@ -87,6 +88,32 @@ def population_sample(areas: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
+def population_coverage(wide: DataFrame, sample: DataFrame) -> DataFrame:
+    """Students and weights of each area of ``sample``, with the published figures beside them.
+
+    A whole-country area counts all students of the country, any other only its own; both sums
+    come from one pass over ``wide``. ``coverage`` is the share of the population that the
+    weights stand for.
+    """
+    cube = wide.groupingSets([["cycle", "country"], list(AREA_KEYS)], *AREA_KEYS).agg(
+        (F.grouping("economy") == 1).alias("whole"), F.count("*").alias("students"), F.sum("w_literacy_student_final").alias("weight_total")
+    )
+    counted = cube.select(*[F.when(F.col("whole") & F.lit(k in ("economy", "region")), F.col("country")).otherwise(F.col(k)).alias(f"of_{k}") for k in AREA_KEYS], "whole", "students", "weight_total")
+    area_is_whole = F.coalesce((F.col("economy") == F.col("country")) & (F.col("region") == F.col("country")), F.lit(False))
+    same = area_is_whole == F.col("whole")
+    for k in AREA_KEYS:
+        same &= F.col(k).eqNullSafe(F.col(f"of_{k}"))
+    return sample.join(counted, same, "left").select(
+        *AREA_KEYS,
+        F.coalesce("students", F.lit(0)).cast("long").alias("students"),
+        "weight_total",
+        F.col("participating_students").alias("published_students"),
+        F.col("weighted_participants").alias("published_weight"),
+        F.try_divide("weight_total", "pop_15yo_total").alias("coverage"),
+        F.col("coverage_index_3").alias("published_coverage"),
+    )
+
+
 def two_level_aggregate(wide: DataFrame) -> DataFrame:
     """Students per (country, region), then per country: regions, smallest and largest count."""
     per_region = wide.groupBy("country", "region").agg(F.count(F.lit(1)).alias("_n"))

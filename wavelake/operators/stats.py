@@ -130,14 +130,14 @@ def linear_fit_columns(y: str, x: str) -> list[Column]:
 
 def linear_fit_results() -> list[Column]:
     n = F.col("n").cast("double")
-    rss = F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx")
-    sigma = F.sqrt(F.try_divide(F.greatest(rss, F.lit(0.0)), n - 2))
+    rss = F.col("_syy") - F.try_divide(F.col("_sxy") * F.col("_sxy"), F.col("_sxx"))  # NULL where all x are equal
+    sigma = F.sqrt(F.try_divide(F.when(rss > 0, rss).when(rss <= 0, 0.0), n - 2))
     r2 = F.try_divide(F.col("_sxy") * F.col("_sxy"), F.col("_sxx") * F.col("_syy"))
     return [
         F.col("_a").alias("intercept"),
         F.col("_b").alias("slope"),
-        (sigma * F.sqrt(F.lit(1.0) / n + F.col("_mx") * F.col("_mx") / F.col("_sxx"))).alias("se_intercept"),
-        (sigma / F.sqrt(F.col("_sxx"))).alias("se_slope"),
+        (sigma * F.sqrt(F.lit(1.0) / n + F.try_divide(F.col("_mx") * F.col("_mx"), F.col("_sxx")))).alias("se_intercept"),
+        F.try_divide(sigma, F.sqrt(F.col("_sxx"))).alias("se_slope"),
         F.sqrt(r2).alias("r"),
         sigma.alias("sigma"),
     ]
@@ -159,9 +159,6 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-
-
 def codebook(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, non-NULL count and numeric range.
 

@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -219,6 +219,28 @@ def country_mean_scores(spark: SparkSession, folder: str, level: str = "country"
     )
 
 
+def score_changes(means: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Change of each area's mean score on a scale since the last cycle that had one.
+
+    ``means`` has the rows of ``country_mean_scores``, ``catalog`` those of the scale catalogue. Only
+    cycles in which the scale is linked to the others are compared; a cycle that the area missed
+    is passed over. Both tables have one row per area, scale and cycle, however many students.
+    """
+    linked = catalog.where("is_linked").select("cycle", "scale")
+    known = means.join(linked, ["cycle", "scale"]).where("area IS NOT NULL AND estimate IS NOT NULL")
+    earlier = F.lag(F.struct("cycle", "estimate", "se")).over(Window.partitionBy("area", "scale").orderBy("cycle"))
+    change = F.col("estimate") - F.col("earlier.estimate")
+    se = F.sqrt(F.col("se") ** 2 + F.col("earlier.se") ** 2)
+    compared = known.withColumn("earlier", earlier).where("earlier IS NOT NULL")
+    compared = compared.select("area", "scale", "cycle", F.col("earlier.cycle").alias("previous_cycle"), change.alias("change"), se.alias("se"))
+    return compared.withColumns({"ci_low": F.col("change") - Z_95 * F.col("se"), "ci_high": F.col("change") + Z_95 * F.col("se")})
+
+
+def score_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each country's mean scores since its previous comparable cycle."""
+    return score_changes(country_mean_scores(spark, folder), jobs.domain_catalog(spark, folder))
+
+
 def school_variance(wide: DataFrame, domains: tuple[str, ...] = ("literacy", "math", "science")) -> DataFrame:
     """Share of the score variance between schools, per cycle, country and domain.
 

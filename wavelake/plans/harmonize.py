@@ -13,7 +13,8 @@ Stages, in order (each a DataFrame -> DataFrame step, one lazy plan):
 8. cumulative weight shares for nested subsamples (a narrow table, joined once).
 
 A student whose economy is in no lookup sheet has no ``student_uid``. ``record_key``
-identifies these students too, and joins one layout with another; it is not published.
+identifies these students too, and joins one layout with another. ``delivered`` notes which
+original values a student had. Neither is published.
 
 ``STAGES`` names them so a run can be resumed from a stage over a saved dataset.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavelake import presets
-from wavelake.operators import demographics, education, grade, identifiers, occupation, sampling
+from wavelake.operators import demographics, education, grade, identifiers, occupation, origins, sampling
 from wavelake.sources.tables import Lookups, read_table
 from wavelake.sources.waves import LOCATOR, RECORD_META, canonical_records, measure_records, read_deliveries
 
@@ -147,7 +148,7 @@ def harmonize(spark: SparkSession, folder: str, lk: Lookups | None = None) -> Da
     """The wide dataset from the raw deliveries and lookup sheets in ``folder``."""
     lk = Lookups(spark, folder) if lk is None else lk
     students = harmonize_students(spark, folder, lk)
-    return attach_measures(spark, folder, lk, students).drop("record_key")
+    return attach_measures(spark, folder, lk, students).drop("record_key", "delivered")
 
 
 def harmonize_students(spark: SparkSession, folder: str, lk: Lookups, base: DataFrame | None = None) -> DataFrame:
@@ -158,14 +159,15 @@ def harmonize_students(spark: SparkSession, folder: str, lk: Lookups, base: Data
     """
     if base is None:
         base = one_per_student(identified_records(spark, folder, lk))
-    base = add_covariates(base)
+    base = add_covariates(base.withColumn("delivered", origins.delivered_items()))
     modes = grade.modal_grades(base)
     medians = donor_medians(base)
     fractions = sampling.weighted_fractions(base, key="record_key")
     students = grade.relative_grade(base, modes)
     students = education.backfill_from_wave(students, medians)
     students = education.level_to_years(students, lk)
-    students = occupation.merge_backports(students, read_table(spark, folder, "index_trend"))
+    students = occupation.match_trend(students, read_table(spark, folder, "index_trend"))
+    students = students.withColumn("delivered", origins.with_reissued()).withColumns(occupation.index_columns())
     return students.join(fractions, "record_key", "left")
 
 
@@ -173,4 +175,4 @@ def attach_measures(spark: SparkSession, folder: str, lk: Lookups, students: Dat
     """Add plausible values and replicate weights of each student's chosen record."""
     deliveries = read_deliveries(spark, folder, with_order=True)
     measures = measure_records(deliveries, scale_rows(lk))
-    return students.join(measures, list(LOCATOR), "left").select("record_key", *wide_columns(lk))
+    return students.join(measures, list(LOCATOR), "left").select("record_key", "delivered", *wide_columns(lk))

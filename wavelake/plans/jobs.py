@@ -23,6 +23,7 @@ from wavelake.operators import (
     grade,
     identifiers,
     occupation,
+    origins,
     reshape,
     sampling,
     sentinels,
@@ -208,6 +209,11 @@ def codebook(spark: SparkSession, folder: str) -> DataFrame:
     return stats.codebook(survey(spark, folder).wide)
 
 
+def column_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Which delivered column each background column comes from, and how many values survived."""
+    return origins.column_origins(survey(spark, folder).noted_wide)
+
+
 # Areas and metadata.
 
 
@@ -267,6 +273,11 @@ def population_sample(spark: SparkSession, folder: str) -> DataFrame:
     return areas.population_sample(add_parent_rows(spark, folder), s.lookups.population_sheet)
 
 
+def population_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered students and weights of each area against the published population."""
+    return areas.population_coverage(survey(spark, folder).wide, population_sample(spark, folder))
+
+
 def unpivot(spark: SparkSession, folder: str) -> DataFrame:
     lk = survey(spark, folder).lookups
     return reshape.unpivot_cycles(lk.subnations.drop("_pos"), ["country_iso", "region_iso", "subnation"], "subnatio")
@@ -363,7 +374,7 @@ def flagship_math_by_country(spark: SparkSession, folder: str, threshold: float
     usable = students.select("cycle", "country", "student_uid", weight.alias("w"), scores.alias("scores")).where(F.size("scores") > 0)
     total = F.aggregate("scores", F.lit(0.0), lambda a, x: a + x)
     return usable.groupBy("cycle", "country").agg(
-        (F.sum(F.col("w") * total) / F.sum(F.col("w") * F.size("scores"))).alias("mean_math"),
+        F.try_divide(F.sum(F.col("w") * total), F.sum(F.col("w") * F.size("scores"))).alias("mean_math"),
         F.count("student_uid").alias("n_students"),  # the wide layout has one row per student
         F.sum(F.size("scores").cast("long")).alias("n_draws"),
     )

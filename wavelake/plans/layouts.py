@@ -159,8 +159,9 @@ class Survey:
         return materialize(self.spark, self.layout_path("records"), lambda: harmonize.identified_records(self.spark, self.folder, self.lookups))
 
     @cached_property
-    def keyed_wide(self) -> DataFrame:
-        """The wide layout with ``record_key``, which also students without a ``student_uid`` have."""
+    def noted_wide(self) -> DataFrame:
+        """The wide layout with ``record_key``, which also students without a ``student_uid`` have, and
+        with ``delivered``, which tells whose original values were there."""
         from wavelake.plans import harmonize
 
         def build() -> DataFrame:
@@ -169,7 +170,11 @@ class Survey:
             return harmonize.attach_measures(self.spark, self.folder, self.lookups, students)
 
         wide = materialize(self.spark, self.layout_path("wide"), build, ("cycle",))
-        return wide.select("record_key", *harmonize.wide_columns(self.lookups))
+        return wide.select("record_key", "delivered", *harmonize.wide_columns(self.lookups))
+
+    @cached_property
+    def keyed_wide(self) -> DataFrame:
+        return self.noted_wide.drop("delivered")
 
     @cached_property
     def wide(self) -> DataFrame:

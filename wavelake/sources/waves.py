@@ -40,7 +40,7 @@ STACKED_COLUMNS = (
 """Canonical columns of stacked raw records and their types."""
 
 
-def _raw_name(aliases: Mapping, cycle: int) -> str | None:
+def raw_name(aliases: Mapping, cycle: int) -> str | None:
     return aliases[cycle] if cycle in aliases else aliases.get("default")
 
 
@@ -61,7 +61,7 @@ def _aliased_sql(types: Mapping[str, str], canonical: str, aliases: Mapping, cyc
     """
     by_cycle: dict[str | None, list[int]] = {}
     for c in cycles:
-        raw = _raw_name(aliases, c)
+        raw = raw_name(aliases, c)
         if raw is not None and raw not in types:
             raise ValueError(f"column {raw!r} for {canonical!r} in cycle {c} is absent from the delivery")
         by_cycle.setdefault(raw, []).append(c)
