@@ -28,11 +28,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without those that the classifier rejects. It learns from all labelled
-    documents of the corpus, also from those that an earlier stage may have dropped. Adds the
+    """Documents without those that the classifier rejects. It learns from labelled
+    documents of the whole corpus, also from those that an earlier stage may have dropped. Adds the
     number of each row."""
-    labelled = toxicity.labelled_kinds(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
-    return toxicity.without_toxic(docs, labelled).withColumn(ROW_KEY, F.monotonically_increasing_id())
+    sample = toxicity.labelled_sample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return toxicity.without_toxic(docs, sample).withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier document has."""
-    return substring_dedup.without_repeated_passages(docs)
+    return substring_dedup.without_repeated_passages(docs, ROW_KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,3 +15,16 @@ def test_stages_drop_rows_without_an_id_and_repeated_rows(spark, medium):
         counts.append(left.count())
     assert counts == [5, 3, 2]
     assert {(r.doc_id, r.text) for r in left.collect()} == {(7, clean), (None, None)}
+
+
+def test_all_stages(spark, tmp_path, medium, odd_docs):
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{medium}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.read.parquet(f"{medium}/documents.parquet").where("doc_id < 300").select(odd_docs.columns[:5])
+    more = [(10**6 + i, f"{' '.join(f'{x}{k}' for k in range(90))} {passage}", "en", "made up", 1) for i, x in enumerate("abc")]
+    docs.union(odd_docs.select(docs.columns)).union(spark.createDataFrame(more, docs.schema)).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    left = {r.doc_id: r.text for r in tokens.where("doc_id >= 1000000").collect()}
+    assert [passage in left[10**6 + i] for i in range(3)] == [True, False, False]
+    assert 0 < tokens.count() < docs.count() + 15 and tokens.where("n_tokens > 0 AND text = ''").count() == 0

@@ -3,19 +3,18 @@
 from pyspark.sql import functions as F
 
 from wavelake.llm.language_id import EVIDENCE, identify_languages
-from wavelake.llm.toxicity import KINDS, fit_chain, labelled_kinds, score, without_toxic
+from wavelake.llm.toxicity import fit_chain, labelled_sample, score, without_toxic
 
 
 def test_toxic_documents_not_seen_in_training(spark, medium, odd_docs, no_docs):
     docs, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
-    labelled = labelled_kinds(docs, labels)
-    model = fit_chain(labelled.where("doc_id % 4 > 0"), [*KINDS, "toxic"])
-    scores = score(labelled.where("doc_id % 4 = 0"), model).withColumnRenamed("toxic", "p").join(labels, "doc_id").toPandas()
+    model = fit_chain(labelled_sample(docs, labels.where("doc_id % 4 > 0"), 600))
+    scores = score(docs.where("doc_id % 4 = 0"), model).withColumnRenamed("toxic", "p").join(labels, "doc_id").toPandas()
     assert ((scores.p >= 0.5) == (scores.toxic == 1)).mean() > 0.93
     assert not ((scores.p >= 0.5) & (scores.toxic == 0)).any()
     assert score(odd_docs, model).where("toxic < 0.5").count() == odd_docs.count()
-    assert without_toxic(odd_docs, labelled.limit(0)).count() == odd_docs.count()
-    assert without_toxic(no_docs, labelled).columns == no_docs.columns
+    assert without_toxic(odd_docs, labelled_sample(docs, labels.limit(0))).count() == odd_docs.count()
+    assert without_toxic(no_docs, labelled_sample(odd_docs, labels)).columns == no_docs.columns
 
 
 def test_languages_of_texts_and_of_pages_without_one(spark, medium, odd_docs, no_docs):

@@ -15,16 +15,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wavelake.llm.graph import cut_lineage
 from wavelake.llm.words import Words, hash_spans, hash_windows, mix, split_words, text_chunks
 
 WINDOW = 13
-#: Size of the sketch: rows, and the bits of a cell's number in a row. Merged, a cell is one
-#: bit ("twice or more"), so the sketch has 128 MB whatever the input. A fuller sketch sends
-#: more windows to the exact pass; it changes no result.
-SKETCH_ROWS, CELL_BITS, BLOCK_BITS = 2, 29, 24
+#: Size of the sketch: rows, and the bits of a cell's number in a row, which leave a cell for
+#: every byte and a half of text up to a limit. Merged, a cell is one bit ("twice or more"), so the
+#: sketch has 128 MB at most. A fuller sketch sends more windows to the exact pass; it changes no
+#: result.
+SKETCH_ROWS, MOST_CELL_BITS, BLOCK_BITS = 2, 29, 24
 _STRETCH = 1 << 21
 
 
@@ -35,8 +37,8 @@ def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return at, key, (hash_windows(words, mix(hashes + np.uint64(1)), width)[1] >> np.uint64(32)).view(np.int64)
 
 
-def _cells(keys: np.ndarray, row: int) -> np.ndarray:
-    return (mix(keys + np.uint64(row + 1)) >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
+def _cells(keys: np.ndarray, row: int, bits: int) -> np.ndarray:
+    return (mix(keys + np.uint64(row + 1)) >> np.uint64(64 - bits)).astype(np.uint32)
 
 
 def _packed(cells: np.ndarray) -> bytes:
@@ -49,10 +51,10 @@ def _unpacked(packed: bytes, n: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
 
 
-def _partition_sketches(width: int):
+def _partition_sketches(width: int, bits: int):
     def stretch(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for row in range(SKETCH_ROWS):
-            cells = np.sort(_cells(np.concatenate(keys), row))
+            cells = np.sort(_cells(np.concatenate(keys), row, bits))
             cells = cells[np.r_[True, True, cells[2:] != cells[:-2]][: len(cells)]]  # a count of two says enough
             blocks, begin = np.unique(cells >> np.uint32(BLOCK_BITS), return_index=True)
             parts = np.split(cells & np.uint32((1 << BLOCK_BITS) - 1), begin[1:])
@@ -100,14 +102,16 @@ def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def repeated_window_sketch(docs: DataFrame, width: int = WINDOW) -> Broadcast:
     """For each sketch row and block, compressed, one bit per cell: whether its windows may
     occur twice or more."""
-    sketches = docs.mapInArrow(_partition_sketches(width), "sketch_row int, block int, n int, cells binary")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max(int(size / 1.5).bit_length(), BLOCK_BITS), MOST_CELL_BITS)
+    sketches = docs.mapInArrow(_partition_sketches(width, bits), "sketch_row int, block int, n int, cells binary")
     merged = sketches.repartition("sketch_row", "block").sortWithinPartitions("sketch_row", "block").mapInArrow(_merge_sketches, "sketch_row int, block int, bits binary")
-    return docs.sparkSession.sparkContext.broadcast({(x.sketch_row, x.block): bytes(x.bits) for x in merged.toLocalIterator()})
+    return docs.sparkSession.sparkContext.broadcast({"bits": bits} | {(x.sketch_row, x.block): bytes(x.bits) for x in merged.toLocalIterator()})
 
 
 def _sketch_bits(sketch: Broadcast) -> np.ndarray:
-    bits = np.zeros((SKETCH_ROWS, 1 << (CELL_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
-    for place, packed in sketch.value.items():
+    bits = np.zeros((SKETCH_ROWS, 1 << (sketch.value["bits"] - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
+    for place, packed in ((k, v) for k, v in sketch.value.items() if k != "bits"):
         bits[place] = np.frombuffer(pa.decompress(packed, bits.shape[2], "zstd"), np.uint8)
     return bits.reshape(SKETCH_ROWS, -1)
 
@@ -115,7 +119,7 @@ def _sketch_bits(sketch: Broadcast) -> np.ndarray:
 def _maybe_repeated(keys: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     out = np.ones(len(keys), bool)
     for row, bits in enumerate(sketch):
-        cells = _cells(keys, row)
+        cells = _cells(keys, row, (8 * len(bits)).bit_length() - 1)
         out &= (bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
     return out
 
@@ -198,14 +202,34 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     return docs.join(places, "doc_id", "left").mapInArrow(_cut(width), schema)
 
 
-def without_repeated_passages(docs: DataFrame) -> DataFrame:
+_BEYOND_IDS = 1 << 62
+_BROADCAST_IDS = 1_000_000
+
+
+def _numbered(key: str) -> Column:
+    """A number for each row that ascends by ``doc_id``. Rows without an integer id, or with one
+    that an earlier row has too, come after all others, by ``key``."""
+    own = F.expr("try_cast(doc_id AS bigint)")
+    return F.when((own < _BEYOND_IDS) & F.coalesce(F.col("first") == F.col(key), F.lit(True)), own).otherwise(F.lit(_BEYOND_IDS) + F.col(key))
+
+
+def without_repeated_passages(docs: DataFrame, key: str) -> DataFrame:
     """The documents, same columns, without the passages that they repeat from earlier ones.
 
-    Documents of which nothing is left go; ``n_chars``, if there, is counted anew.
+    ``key`` is a stored column of numbers that tells rows apart. Each row is judged by its own
+    text: documents are in the order of their integer ``doc_id``, and rows without one, or with that
+    of an earlier row, follow by ``key``. Documents of which nothing is left go; ``n_chars``, if there, is
+    counted anew.
     """
-    left = remove_repeated_passages(docs).where("n_removed = 0 OR n_removed < n_words")
-    own = {"doc_id": F.col("doc_id").cast(docs.schema["doc_id"].dataType), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return left.select(*[own.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(key).alias("first"), F.count("*").alias("n")).where("n > 1").select("doc_id", "first")
+    shared = cut_lineage(shared)
+    n = shared.count()
+    rows = docs.select("doc_id", "text", key, F.struct(*docs.columns).dropFields("text").alias("own"))
+    rows = rows.join(F.broadcast(shared) if n <= _BROADCAST_IDS else shared, "doc_id", "left")
+    numbered = rows.select(_numbered(key).alias("doc_id"), "text", "own")
+    left = remove_repeated_passages(numbered).where("n_removed = 0 OR n_removed < n_words")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[new.get(c, F.col("row.own")[c]).alias(c) for c in docs.columns])
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
