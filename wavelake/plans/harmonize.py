@@ -16,7 +16,7 @@ A student whose economy is in no lookup sheet has no ``student_uid``. ``record_k
 identifies these students too, and joins one layout with another. ``delivered`` notes which
 original values a student had. Neither is published.
 
-``STAGES`` names them so a run can be resumed from a stage over a saved dataset.
+``stages`` runs them one at a time instead, stores each result and checks it.
 """
 
 from __future__ import annotations
@@ -66,7 +66,6 @@ COVARIATE_COLUMNS = (
     "parental_education",
     "parental_education_by_country",
 )
-STAGES = ("identifiers", "covariates", "grade", "parental_education", "indices", "sampling")
 
 
 def scale_rows(lk: Lookups) -> list[dict]:

@@ -51,7 +51,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _status(spark: SparkSession, path: str) -> str:
+def file_status(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return "absent"
@@ -137,7 +137,7 @@ class Survey:
         h = hashlib.sha1(CODE_VERSION.encode())
         h.update(self.folder.encode())
         for name in SOURCE_TABLES:
-            h.update(f"{name}={_status(self.spark, table_path(self.folder, name))}".encode())
+            h.update(f"{name}={file_status(self.spark, table_path(self.folder, name))}".encode())
         return h.hexdigest()[:16]
 
     def layout_path(self, name: str) -> str:
