@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -68,10 +69,16 @@ class WordIds(dict):
             self[x.encode()] = np.array(found.ids, self.type).tobytes()
 
 
+@lru_cache(1)
+def _known_words(tokenizer: str) -> WordIds:
+    """One memory of words for all tasks that a worker process runs, one after another."""
+    return WordIds(tokenizer)
+
+
 def _write(folder: str, tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known, (files, path), name = WordIds(tokenizer), _file_system(folder), uuid4().hex
+        known, (files, path), name = _known_words(tokenizer), _file_system(folder), uuid4().hex
         end, documents, sizes = known.type.type(end_id).tobytes(), [], []
         with files.open_output_stream(f"{path}/{name}.tokens") as out:
             for batch in text_chunks(batches):
