@@ -47,18 +47,29 @@ class WordIds(dict):
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        stated = json.loads(tokenizer)
+        suffix = stated["model"].get("end_of_word_suffix")
+        self.ignores_case = '"Lowercase"' in json.dumps(stated.get("normalizer"))
+        self.special = [x["content"].lower().encode() for x in stated["added_tokens"]]
         size = max(self.tokenizer.get_vocab().values()) + 1
         self.ends = np.zeros(size, bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
 
+    def split(self, text: bytes) -> list[bytes]:
+        """The words of a text, in lower case where that makes no difference to the tokenizer."""
+        if self.ignores_case and text.isascii():
+            lower = text.lower()
+            if not any(x in lower for x in self.special):
+                return lower.split()
+        return text.split()
+
     def learn(self, words: Iterable[bytes]) -> None:
         if len(self) > _REMEMBERED:
             self.clear()
         new = [x.decode() for x in set(words) - self.keys()]
         plain = [x for x in new if x.isalpha()]
         # Words of letters alone are encoded as one text and parted at the tokens that end a word.
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.int64)
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.int64)
         stops = np.flatnonzero(self.ends[ids]) + 1
         if len(stops) == len(plain):
             packed, width = ids.astype(self.type).tobytes(), self.type.itemsize
@@ -82,7 +93,7 @@ def _write(folder: str, tokenizer: str, end_id: int):
         end, documents, sizes = known.type.type(end_id).tobytes(), [], []
         with files.open_output_stream(f"{path}/{name}.tokens") as out:
             for batch in text_chunks(batches):
-                texts = [(x or b"").split() for x in batch["text"].cast(pa.binary()).to_pylist()]
+                texts = [known.split(x or b"") for x in batch["text"].cast(pa.binary()).to_pylist()]
                 known.learn(word for words in texts for word in words)
                 for words in texts:
                     ids = b"".join(map(known.__getitem__, words)) + end
