@@ -26,50 +26,94 @@ def _made_up_group(seed: int = 0, n: int = 120) -> pd.DataFrame:
 KINDS = {"math": "number", "escs": "number", "sex": "category", "speaks_test_language_at_home": "boolean"}
 
 
-def test_observed_unchanged_and_gaps_filled_from_observed():
+def _impute(spark, pdf: pd.DataFrame, plans: dict[str, list[str]] | None = None, **options) -> pd.DataFrame:
+    """Impute a group, or one for each value of a column ``country``. ``plans`` are the chosen columns by economy."""
+    columns = [c for c in pdf if c in KINDS]
+    plans = plans or {"A": columns}
+    pdf = pdf.assign(cycle=2003, country=pdf.get("country", "A"), economy=pdf.get("economy", "A"), region=None)
+    kinds = {"number": "double", "category": "string", "boolean": "boolean"}
+    names = ["student_uid", "i", "cycle", "country", "economy", "region", *columns]
+    schema = "student_uid string, i int, cycle int, country string, economy string, region string, " + ", ".join(f"{c} {kinds[KINDS[c]]}" for c in columns)
+    values = pdf[names].astype(object).where(pdf[names].notna(), None)
+    rows = spark.createDataFrame(list(values.itertuples(index=False, name=None)), schema)
+    places = [(2003, country, economy, None, chosen) for country in pdf.country.unique() for economy, chosen in plans.items()]
+    plan = spark.createDataFrame(places, "cycle int, country string, economy string, region string, imputed array<string>")
+    rows = rows.repartition(options.pop("partitions", 2))
+    return impute.impute_groups(rows, plan, columns, **options).toPandas().set_index("student_uid").loc[pdf.student_uid].reset_index()
+
+
+def test_observed_unchanged_and_gaps_filled_from_observed(spark):
     pdf = _made_up_group()
-    out = mice.impute_frame(pdf, list(KINDS), KINDS, seed=1)
+    out = _impute(spark, pdf)
     for c in KINDS:
         observed = pdf[c].notna()
-        assert (out.loc[observed, c].tolist() == pdf.loc[observed, c].tolist())
+        assert out.loc[observed, c].tolist() == pdf.loc[observed, c].tolist()
         assert out[c].notna().all()
         assert set(out.loc[~observed, c]) <= set(pdf.loc[observed, c])
     assert set(out["speaks_test_language_at_home"]) <= {True, False}
 
 
-def test_repeatable_for_a_seed():
+def test_repeatable_for_a_seed(spark):
     pdf = _made_up_group()
-    a = mice.impute_frame(pdf, list(KINDS), KINDS, seed=7)
-    b = mice.impute_frame(pdf, list(KINDS), KINDS, seed=7)
-    pd.testing.assert_frame_equal(a, b)
+    first = _impute(spark, pdf, seed=7)
+    pd.testing.assert_frame_equal(first, _impute(spark, pdf, seed=7, partitions=5))
+    assert (first.math != _impute(spark, pdf, seed=8).math).any()
 
 
-def test_all_missing_column_stays_missing():
+def test_all_missing_column_stays_missing(spark):
     pdf = _made_up_group()
     pdf["escs"] = None
-    out = mice.impute_frame(pdf, list(KINDS), KINDS, seed=1)
+    out = _impute(spark, pdf)
     assert out["escs"].isna().all() and out["math"].notna().all()
 
 
-def test_single_row_group():
-    pdf = _made_up_group(n=1)
-    out = mice.impute_frame(pdf, list(KINDS), KINDS, seed=1)
-    assert len(out) == 1
+def test_single_row_group(spark):
+    assert len(_impute(spark, _made_up_group(n=1))) == 1
 
 
-def test_less_bias_than_complete_cases():
+def test_coefficients_from_sums_of_parts_are_those_of_all_rows():
+    pdf = _made_up_group(n=500)[["math", "escs"]].astype(float)
+    known = pdf.dropna()
+    equations = mice.Equations({c: (known[c].mean(), known[c].std(ddof=0)) for c in known}, {})
+    sums = sum(equations.cross_products(part, np.arange(len(part))) for part in (known[:100], known[100:]))
+    best = equations.solve(sums, np.random.default_rng(0))[equations.width : -1, equations.places["math"]]
+    assert np.allclose(best[[0, 2], 0], [0, known.corr().iloc[0, 1]], atol=1e-4)
+
+
+def test_less_bias_than_complete_cases_in_a_group_of_many_parts(spark):
     # Made-up data where missingness depends on the index: complete cases are biased.
     rng = np.random.default_rng(3)
-    n = 2000
+    n = 30_000
     escs = rng.normal(size=n)
     score = 500 + 50 * escs + rng.normal(scale=10, size=n)
     df = pd.DataFrame({"student_uid": [str(i) for i in range(n)], "i": 1, "math": score, "escs": escs})
-    truth = df["math"].mean()
-    df.loc[escs > 0.3, "math"] = np.where(rng.random((escs > 0.3).sum()) < 0.7, np.nan, df.loc[escs > 0.3, "math"])
-    kinds = {"math": "number", "escs": "number"}
-    out = mice.impute_frame(df, ["math", "escs"], kinds, seed=1)
-    complete_case = df["math"].dropna().astype(float).mean()
-    assert abs(out["math"].astype(float).mean() - truth) < abs(complete_case - truth) / 3
+    df.loc[(escs > 0.3) & (rng.random(n) < 0.7), "math"] = np.nan
+    out = _impute(spark, df, part_rows=8_000)
+    gaps = df.math.isna()
+    assert abs(out.math.mean() - score.mean()) < abs(df.math.mean() - score.mean()) / 20
+    assert abs(out.math[gaps].std() - score[gaps].std()) < 1.5 and np.corrcoef(out.math[gaps], escs[gaps])[0, 1] > 0.9
+    assert set(out.math[gaps]) <= set(df.math.dropna()) and (out._status == "ok").all()
+
+
+def test_each_row_follows_the_plan_of_its_economy(spark):
+    pdf = _made_up_group(n=200)
+    pdf["economy"] = ["A", "B"] * 100
+    out = _impute(spark, pdf, {"A": ["math", "escs"], "B": ["math", "sex"]})
+    a, b = out[pdf.economy == "A"], out[pdf.economy == "B"]
+    assert a[["math", "escs"]].notna().all().all() and b[["math", "sex"]].notna().all().all()
+    assert a.sex.isna().sum() == pdf.sex[pdf.economy == "A"].isna().sum() > 0
+    assert b.escs.isna().sum() == pdf.escs[pdf.economy == "B"].isna().sum() > 0
+
+
+def test_failed_group_stays_unimputed_as_a_whole(spark):
+    pdf = pd.concat([_made_up_group(n=300).assign(country=c) for c in ("A", "B")], ignore_index=True)
+    pdf["student_uid"] = pdf.country + pdf.student_uid
+    pdf.loc[5, "escs"] = float("inf")
+    out = _impute(spark, pdf, part_rows=50)
+    bad, good = out[pdf.country == "A"], out[pdf.country == "B"]
+    assert (bad._status == "failed").all() and bad._message.str.contains("finite").all()
+    assert (bad[list(KINDS)].isna() == pdf.loc[pdf.country == "A", list(KINDS)].isna()).all().all()
+    assert (good._status == "ok").all() and good[list(KINDS)].notna().all().all()
 
 
 def test_plan_threshold_in_whole_percent(spark):
@@ -87,12 +131,7 @@ def test_large_group_is_many_parts_with_the_same_laws(spark):
     # Made-up group in which one row alone has an index value, imputed in parts of 40 rows.
     pdf = _made_up_group(n=400)
     pdf["escs"] = [0.5 if i == 17 else None for i in range(len(pdf))]
-    rows = spark.createDataFrame(
-        [(r.student_uid, 1, 2003, "A", "A", "A", r.math, r.escs, r.sex) for r in pdf.astype(object).where(pdf.notna(), None).itertuples()],
-        "student_uid string, i int, cycle int, country string, economy string, region string, math double, escs double, sex string",
-    )
-    plan = spark.createDataFrame([(2003, "A", "A", "A", ["math", "escs", "sex"])], "cycle int, country string, economy string, region string, imputed array<string>")
-    parts = impute.impute_groups(rows, plan, ["math", "escs", "sex"], donor_rows=50, part_rows=40).toPandas().set_index("student_uid")
+    parts = _impute(spark, pdf[["student_uid", "i", "math", "escs", "sex"]], shared_values=50, part_rows=40).set_index("student_uid")
     assert len(parts) == 400 and parts[["math", "escs", "sex"]].notna().all().all() and (parts._status == "ok").all()
     known = pdf.set_index("student_uid")
     seen = known.math.notna()

@@ -2,15 +2,14 @@
 
 - ``imputation_plan``: per coverage cell, the columns to impute and those skipped
   for low coverage (a small table, broadcast to the rows).
-- ``impute_groups``: one chained-equation imputation per (cycle, country, region)
-  with ``applyInPandas``. Only keys and model columns cross into Python. A group's
-  models are fitted on its donors, a sample of bounded size that holds observed
-  values of every column, and fill the gaps of all its rows. The rows are dealt into
-  parts by a hash of the student, and each part gets the donors, so a country holding
-  a third of all students is many bounded tasks with one model. Draws are seeded from
-  the seed and the group, so results repeat and do not depend on partitioning. A
-  failing group is returned unimputed with its error message; other groups are not
-  affected.
+- ``impute_groups``: imputation by chained equations, separately per (cycle, country,
+  region). In each sweep, Spark sums the cross-products of the columns over all rows of
+  an area; the coefficients that follow from them are a small matrix per area. At last
+  every gap gets the value of an observed row with a close prediction. For that, the rows
+  of an area are dealt into parts by a hash of the student, so a country holding a third
+  of all students is many bounded tasks with one model. Draws are seeded from the seed and
+  the row, so results repeat and do not depend on partitioning. An area that fails is
+  returned unimputed as a whole, with its error message; others are not affected.
 - ``rederive``: covariates that are functions of imputed ones, recomputed.
 - ``donor_bin_draws``: replace a binned answer by a draw from a donor distribution.
 """
@@ -18,8 +17,11 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,9 +33,10 @@ from wavelake.operators import mice
 
 GROUP_KEYS = ("cycle", "country", "region")
 DEFAULT_SEED = 1
-#: Observed values of each column that a group's models are fitted on, and rows of a part.
-DONOR_ROWS = 20_000
+#: Rows of a part, and how many observed values of each column all parts of an area have besides
+#: their own: every part can then fill columns that few rows observe.
 PART_ROWS = 100_000
+SHARED_VALUES = 1_000
 
 
 def candidate_columns(cycle: int) -> tuple[list[str], list[str]]:
@@ -62,17 +65,58 @@ def imputation_plan(cov: DataFrame, populated: DataFrame, quality: int = 50) ->
     return cells.select(*keys, imputed.alias("imputed"), skipped.alias("skipped"))
 
 
-def _kind(name: str) -> str:
-    if name in presets.BOOLEAN_COVARIATES:
-        return "boolean"
-    if name in presets.CATEGORICAL_COVARIATES:
-        return "category"
-    return "number"
+def _seed(seed: int, area: str, sweep: int) -> int:
+    return int.from_bytes(hashlib.sha256(repr((seed, area, sweep)).encode()).digest()[:8], "little")
 
 
-def _group_seed(seed: int, key: tuple) -> int:
-    digest = hashlib.sha256(repr((seed, *key)).encode()).digest()
-    return int.from_bytes(digest[:8], "little")
+def _start_equations(rows: DataFrame, model: Sequence[str]) -> dict[str, mice.Equations]:
+    """Means and labels of the columns that some row of an area has and some plan chooses, by area."""
+    labelled = {*presets.BOOLEAN_COVARIATES, *presets.CATEGORICAL_COVARIATES}
+    known = [F.sort_array(F.collect_set(c)).alias(c) if c in labelled else F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("deviation")).alias(c) for c in model]
+    out = {}
+    # One row for each area, however many students there are.
+    for r in rows.groupBy("_area").agg(F.array_distinct(F.flatten(F.collect_set("_imputed"))).alias("_chosen"), *known).toLocalIterator():
+        chosen = [c for c in model if c in r._chosen]
+        numbers = {c: (r[c].mean, r[c].deviation) for c in chosen if c not in labelled and r[c].mean is not None}
+        out[r._area] = mice.Equations(numbers, {c: r[c] for c in chosen if c in labelled and r[c]})
+    return out
+
+
+def _add_sweep(rows: DataFrame, equations: dict[str, mice.Equations], failed: dict[str, str], seed: int, sweep: int) -> None:
+    """Fit each area's columns on each other, over all of its rows. Areas that fail move to ``failed``."""
+    shared = rows.sparkSession.sparkContext.broadcast(equations)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[str, np.ndarray] = {}
+        errors: dict[str, str] = {}
+        for batch in batches:
+            for area, own in batch.groupby("_area", sort=False):
+                if area in shared.value and shared.value[area].places and area not in errors:
+                    try:
+                        sums[area] = sums.get(area, 0) + shared.value[area].cross_products(own, own["_row"].to_numpy())
+                    except Exception as error:
+                        errors[area] = f"{type(error).__name__}: {error}"
+        yield pd.DataFrame({"_area": list(sums), "found": [x.tobytes() for x in sums.values()], "message": None}, dtype=object)
+        yield pd.DataFrame({"_area": list(errors), "found": None, "message": list(errors.values())}, dtype=object)
+
+    def solve(key: tuple[str], parts: pd.DataFrame) -> pd.DataFrame:
+        found, message = None, next(iter(parts["message"].dropna()), None)
+        if message is None:
+            own = shared.value[key[0]]
+            try:
+                sums = np.sum([np.frombuffer(x) for x in parts["found"]], axis=0).reshape(-1, own.width, own.width)
+                found = own.solve(sums, np.random.default_rng(_seed(seed, key[0], sweep))).tobytes()
+            except Exception as error:
+                message = f"{type(error).__name__}: {error}"
+        return pd.DataFrame({"_area": [key[0]], "found": [found], "message": [message]}, dtype=object)
+
+    schema = "_area string, found binary, message string"
+    for r in rows.mapInPandas(add_up, schema).groupBy("_area").applyInPandas(solve, schema).collect():
+        if r.message is None:
+            equations[r._area].sweeps.append(np.frombuffer(r.found).reshape(-1, equations[r._area].width))
+        else:
+            failed[r._area] = r.message
+            del equations[r._area]
 
 
 def impute_groups(
@@ -81,70 +125,51 @@ def impute_groups(
     model_columns: Sequence[str],
     *,
     seed: int = DEFAULT_SEED,
-    donor_rows: int = DONOR_ROWS,
     part_rows: int = PART_ROWS,
+    shared_values: int = SHARED_VALUES,
     sweeps: int = mice.SWEEPS,
     key: str = "student_uid",
 ) -> DataFrame:
     """Impute ``model_columns`` of long ``rows`` per (cycle, country, region).
 
     ``rows`` carries the student's ``key``, ``i``, the group keys, ``economy`` and the model
-    columns. Returns the same columns (observed cells unchanged) plus ``_status``
-    ('ok' or 'failed') and ``_message``.
+    columns. They are read once per sweep, so they should be stored, best in the order of the
+    group keys. Each row gets the columns that ``plan`` chooses for its own cycle, country, economy
+    and region; a column that no row of the group has stays NULL. Returns the same columns
+    (observed cells unchanged) plus ``_status`` ('ok' or 'failed') and ``_message``.
     """
     keys = ["cycle", "country", "economy", "region"]
+    model, columns = list(model_columns), rows.columns
     p = plan.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col("imputed").alias("_imputed"))
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_p_{k}"))
-        cond = c if cond is None else cond & c
-    model = list(model_columns)
-    sizes = rows.groupBy(*GROUP_KEYS).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(part_rows)).cast("int").alias("_parts"), F.struct(*[F.count(c).alias(c) for c in model]).alias("_observed")
-    )
-    sizes = sizes.select(*[F.col(k).alias(f"_z_{k}") for k in GROUP_KEYS], "_parts", "_observed")
-    zcond = None
-    for k in GROUP_KEYS:
-        c = F.col(k).eqNullSafe(F.col(f"_z_{k}"))
-        zcond = c if zcond is None else zcond & c
-    # A row is a donor if one of its observed columns needs it: the fewer rows observe a column, the more of them.
-    place = repeatable_uniform(seed, F.lit("donor"), F.concat_ws("/", key, "i"))
-    needed = F.greatest(F.lit(0.0), *[F.when(F.col(c).isNotNull(), F.lit(float(donor_rows)) / F.col("_observed")[c]) for c in model])
-    own_part = F.pmod(F.xxhash64(key), F.col("_parts")).cast("int")
-    prepared = (
-        rows.join(F.broadcast(p), cond, "left")
-        .join(F.broadcast(sizes), zcond)
-        .withColumn("_donor", place < needed)
-        .withColumn("_own", own_part)
-        .withColumn("_part", F.explode(F.when(F.col("_donor"), F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(F.array("_own"))))
-        .withColumn("_imputed", F.array_join(F.coalesce(F.col("_imputed"), F.array().cast("array<string>")), ","))
-        .drop(*[f"_p_{k}" for k in keys], *[f"_z_{k}" for k in GROUP_KEYS], "_parts", "_observed")
-    )
-    helpers = ["_imputed", "_donor", "_own", "_part"]
-    out_schema = T.StructType(
-        [f for f in prepared.schema.fields if f.name not in helpers]
-        + [T.StructField("_status", T.StringType()), T.StructField("_message", T.StringType())]
+    placed = rows.select("*", F.to_json(F.struct(*GROUP_KEYS)).alias("_area"), F.xxhash64(F.lit(seed), key, "i").alias("_row"))
+    planned = placed.join(F.broadcast(p), reduce(and_, [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys]), "left")
+    planned = planned.withColumn("_imputed", F.coalesce("_imputed", F.array().cast("array<string>"))).drop(*[f"_p_{k}" for k in keys])
+    equations, failed = _start_equations(planned, model), {}
+    for sweep in range(sweeps):
+        _add_sweep(placed.select("_area", "_row", *model), equations, failed, seed, sweep)
+    shared = rows.sparkSession.sparkContext.broadcast((equations, failed))
+
+    sizes = placed.groupBy("_area").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("_parts"), F.struct(*[F.count(c).alias(c) for c in model]).alias("_observed"))
+    # The fewer rows observe a column, the more of them go to all parts.
+    needed = F.greatest(F.lit(0.0), *[F.when(F.col(c).isNotNull(), F.lit(float(shared_values)) / F.col("_observed")[c]) for c in model])
+    everywhere = repeatable_uniform(seed, F.lit("donor"), F.concat_ws("/", key, "i")) < needed
+    dealt = (
+        planned.join(F.broadcast(sizes), "_area")
+        .withColumn("_own", F.pmod(F.xxhash64(key), F.col("_parts")).cast("int"))
+        .withColumn("_part", F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(F.array("_own"))))
+        .drop("_parts", "_observed")
     )
-    kinds = {c: _kind(c) for c in model}
-    bool_cols = [c for c in model if kinds[c] == "boolean"]
-    out_names = [f.name for f in out_schema.fields]
-
-    def run(place: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([key, "i"], kind="stable").reset_index(drop=True)
-        chosen = [c for c in (pdf["_imputed"].iloc[0] or "").split(",") if c in model]
-        base, own = pdf.drop(columns=helpers), (pdf["_own"] == pdf["_part"]).to_numpy()
-        *group, part = place
-        try:
-            filled = mice.impute_frame(base, chosen, kinds, _group_seed(seed, tuple(group)), sweeps, pdf["_donor"].to_numpy(bool), int(part))[own]
-            for c in bool_cols:
-                filled[c] = filled[c].astype(object).where(filled[c].notna(), None)
-            filled["_status"], filled["_message"] = "ok", None
-        except Exception as exc:
-            filled = base[own].copy()
-            filled["_status"], filled["_message"] = "failed", f"{type(exc).__name__}: {exc}"
-        return filled[out_names]
-
-    return prepared.groupBy(*GROUP_KEYS, "_part").applyInPandas(run, out_schema)
+    schema = T.StructType([*rows.schema.fields, T.StructField("_status", T.StringType()), T.StructField("_message", T.StringType())])
+
+    def run(place: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["_row", key, "i"], kind="stable").reset_index(drop=True)
+        own, (equations, failed) = (part["_own"] == part["_part"]).to_numpy(), shared.value
+        if place[0] in equations:
+            wanted = {c: own & np.array([c in x for x in part["_imputed"]], bool) for c in equations[place[0]].places}
+            part = equations[place[0]].complete(part, part["_row"].to_numpy(), wanted)
+        return part.loc[own, columns].assign(_status="failed" if place[0] in failed else "ok", _message=failed.get(place[0]))
+
+    return dealt.groupBy("_area", "_part").applyInPandas(run, schema)
 
 
 def rederive(rows: DataFrame, years: DataFrame, donor_medians: DataFrame) -> DataFrame:

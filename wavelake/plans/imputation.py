@@ -62,11 +62,13 @@ def _model_rows(s: Survey) -> DataFrame:
 def imputed_rows(s: Survey) -> DataFrame:
     """Imputation output per (student, draw) with each group's status (materialized)."""
     model = [c for c in MODEL_COLUMNS if c in s.scales or c in presets.IMPUTATION_COVARIATES]
-    return materialize(
-        s.spark,
-        s.layout_path("imputed_rows"),
-        lambda: impute.impute_groups(_model_rows(s), plan_table(s), model, key="record_key"),
-    )
+
+    def build() -> DataFrame:
+        # Sorted by area, so that a task sums few areas; a large one is still dealt over many tasks.
+        ordered = lambda: _model_rows(s).repartitionByRange(*impute.GROUP_KEYS, "record_key").sortWithinPartitions(*impute.GROUP_KEYS)
+        return impute.impute_groups(materialize(s.spark, s.layout_path("model_rows"), ordered), plan_table(s), model, key="record_key")
+
+    return materialize(s.spark, s.layout_path("imputed_rows"), build)
 
 
 def imputed_layout(s: Survey) -> DataFrame:
