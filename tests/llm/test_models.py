@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from wavelake.llm.language_id import EVIDENCE, identify_languages
+from wavelake.llm.language_id import EVIDENCE, identify_languages, labelled_texts
 from wavelake.llm.toxicity import fit_chain, labelled_sample, score, without_toxic
 
 
@@ -30,3 +30,17 @@ def test_languages_of_texts_and_of_pages_without_one(spark, medium, odd_docs, no
     odd = odd_docs.select(F.col("doc_id").alias("key"), "text", *none)
     assert identify_languages(odd, docs).where("language IS NOT NULL").count() == odd.count()
     assert identify_languages(odd.limit(0), docs).count() == identify_languages(odd, docs.limit(0)).where("language IS NOT NULL").count() == 0
+
+
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    # Made-up texts: 20 of 20,000 are in the language "la", and a third are copies of one text.
+    rows = spark.range(20_000).selectExpr(
+        "CASE WHEN id < 20 THEN concat('gallia est omnis divisa in partes tres ', id) WHEN id % 3 = 0 THEN 'one and the same words' ELSE concat('these are the words of number ', id) END AS text",
+        "CASE WHEN id < 20 THEN 'la' ELSE 'en' END AS lang",
+    )
+    sample = labelled_texts(rows, 100)
+    sizes = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert sizes["la"] == 20 and 50 < sizes["en"] < 200 and sample.distinct().count() == sample.count()
+    asked = spark.createDataFrame([("x", "omnis divisa in partes"), ("y", "the words of these")], "key string, text string")
+    got = identify_languages(asked.select("*", *[F.lit(None).cast("string").alias(c) for c in EVIDENCE]), rows).collect()
+    assert {r.key: r.text_language for r in got} == {"x": "la", "y": "en"}

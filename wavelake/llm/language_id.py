@@ -19,7 +19,8 @@ from wavelake.llm.graph import cut_lineage
 from wavelake.llm.url_filter import host_of
 from wavelake.llm.words import LOWER, split_words, text_chunks
 
-SAMPLE_ROWS, GRAM_BITS = 5_000, 16
+#: Texts of each language that the letter model is fitted on, about, and bits of a letter group's number.
+LANGUAGE_TEXTS, GRAM_BITS = 1_000, 16
 #: Letter groups overlap, so each counts for a third; what a parent group's mix weighs, in texts.
 _GRAM_WEIGHT, _PARENT_TEXTS = 1 / 3, 20.0
 EVIDENCE = ("declared", "suffix", "domain", "host")
@@ -31,9 +32,20 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return ((wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)
 
 
-def letter_model(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log probability of each three-byte group in each of them, from at
-    most ``rows`` rows of ``text`` and ``lang``."""
+def labelled_texts(labelled: DataFrame, texts: int = LANGUAGE_TEXTS) -> DataFrame:
+    """About ``texts`` different ones (``text``, ``lang``) of every language, or all that a rarer language has.
+
+    Texts are drawn by their hash, so only the chosen ones are moved, and copies count once.
+    """
+    known = labelled.select("text", "lang").dropna().withColumn("place", F.xxhash64("text"))
+    sizes = known.select("lang", "place").distinct().groupBy("lang").agg((F.lit(float(texts)) / F.count("*")).alias("rate"))
+    chosen = known.join(F.broadcast(sizes), "lang").where(F.pmod("place", F.lit(1 << 30)) < F.col("rate") * (1 << 30))  # a row for each language
+    return chosen.groupBy("lang", "place").agg(F.min("text").alias("text")).select("text", "lang")
+
+
+def letter_model(labelled: DataFrame, texts: int = LANGUAGE_TEXTS) -> tuple[list[str], np.ndarray]:
+    """All languages of ``labelled``, and the log probability of each three-byte group in each of
+    them, from about ``texts`` texts of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -45,9 +57,8 @@ def letter_model(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str
         for lang, n in counts.items():
             yield pa.RecordBatch.from_pydict({"lang": [lang], "counts": [n.astype("<i8").tobytes()]})
 
-    sample = labelled.select("text", "lang").dropna().orderBy(F.xxhash64("text"), "lang").limit(rows)
     total: dict[str, np.ndarray] = {}
-    for x in sample.repartition(8).mapInArrow(run, "lang string, counts binary").toLocalIterator():
+    for x in labelled_texts(labelled, texts).repartition(8).mapInArrow(run, "lang string, counts binary").toLocalIterator():
         total[x.lang] = total.get(x.lang, 0) + np.frombuffer(x.counts, "<i8")
     langs = sorted(total)
     if not langs:
