@@ -48,6 +48,24 @@ LICENCE_TEXTS: dict[str, list[str]] = {
         Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)
         any later version.""",
     ],
+    "LGPL-3.0": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        """this program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+    ],
+    "LGPL-2.1": [
+        "licensed under the GNU Lesser General Public License, version 2.1",
+        """this library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+        your option) any later version.""",
+    ],
+    "AGPL-3.0": [
+        "licensed under the GNU Affero General Public License, version 3",
+        """this program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+    ],
     "MPL-2.0": [
         """this source code form is subject to the terms of the Mozilla Public License, v. 2.0. if a copy of the MPL was
         not distributed with this file, you can obtain one at http://mozilla.org/MPL/2.0/.""",

@@ -1,13 +1,15 @@
 """Licences named or quoted in documents.
 
-Texts are lower-cased and reduced to words. Where a text uses word pairs of the licence texts
-close to each other, that passage is compared with each template by the Dice coefficient of
+Texts are lower-cased and reduced to words. Wherever a text has enough word pairs of a licence
+within the length of that licence, the passage is compared with it by the Dice coefficient of
 their word pairs. Two sets can only reach a coefficient if their sizes are similar, which rules
-out most templates beforehand.
+out most licences for a passage beforehand. Words of its own, such as a holder's name, may
+stand anywhere in the passage.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -18,8 +20,6 @@ from wavelake.llm.licence_texts import LICENCE_TEXTS
 from wavelake.llm.words import LETTERS, Words, hash_spans, hash_windows, split_words, text_chunks
 
 LEAST_DICE = 0.8
-#: Words in a passage that are in no licence text, such as a holder's name, may be so many in a row.
-_GAP = 4
 _BITMAP_BITS = 16
 
 
@@ -40,31 +40,35 @@ class Templates:
         self.all = np.unique(pairs)
         self.bitmap = np.zeros(1 << _BITMAP_BITS, bool)
         self.bitmap[self.all >> np.uint64(64 - _BITMAP_BITS)] = True
+        self.has = np.array([np.isin(self.all, x) for x in self.pairs])
 
-    def known(self, pairs: np.ndarray) -> np.ndarray:
-        """Places of the pairs that some licence text has."""
+    def known(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the pairs that some licence text has, and which of ``all`` they are."""
         maybe = np.flatnonzero(self.bitmap[pairs >> np.uint64(64 - _BITMAP_BITS)])
-        return maybe[np.isin(pairs[maybe], self.all)]
-
-    def matches(self, passage: np.ndarray, least: float) -> list[tuple[float, int, int, str]]:
-        """Dice coefficient, first pair, number of pairs and licence of the best matches in a
-        passage that do not overlap."""
+        which = np.searchsorted(self.all, pairs[maybe]).clip(0, len(self.all) - 1)
+        same = self.all[which] == pairs[maybe]
+        return maybe[same], which[same]
+
+    def matches(self, pairs: np.ndarray, text: np.ndarray, least: float) -> list[tuple[int, int, float, str]]:
+        """First and last pair, Dice coefficient and licence of the best matches that do not
+        overlap. ``text`` tells which text each pair is from."""
+        places, which = self.known(pairs)
+        apart = places + text[places] * int(self.lengths.max(initial=0))  # no passage reaches into the next text
         found = []
-        for name, template, length in zip(self.names, self.pairs, self.lengths.tolist(), strict=True):
-            if len(passage) < length * least / (2 - least):
-                continue  # even if all of it were in the template
-            size = min(length, len(passage))
-            shared = np.cumsum(np.r_[0, np.isin(passage, template)])
-            begin = int(np.argmax(shared[size:] - shared[:-size]))
-            for start in np.flatnonzero(shared[size:] - shared[:-size] >= least * size) if len(passage) > 2 * length else [begin]:
-                part = np.unique(passage[start : start + size])
+        for name, template, has, length in zip(self.names, self.pairs, self.has, self.lengths.tolist(), strict=True):
+            own = np.flatnonzero(has[which])
+            count = np.searchsorted(apart[own], apart[own] + length) - np.arange(len(own))
+            for i in np.flatnonzero(count >= length * least / (2 - least)):  # fewer could not reach it
+                first, last = int(places[own[i]]), int(places[own[i + count[i] - 1]])
+                part = np.unique(pairs[first : last + 1])
                 dice = 2 * len(np.intersect1d(part, template, assume_unique=True)) / (len(part) + len(template))
                 if dice >= least:
-                    found.append((dice, int(start), size, name))
-        best: list[tuple[float, int, int, str]] = []
-        for x in sorted(found, key=lambda x: (-x[0], -x[2], x[1], x[3])):
-            if all(x[1] >= y[1] + y[2] or y[1] >= x[1] + x[2] for y in best):
-                best.append(x)
+                    found.append((first, last, dice, name))
+        best: list[tuple[int, int, float, str]] = []
+        for x in sorted(found, key=lambda x: (-x[2], x[0] - x[1], x[0], x[3])):
+            after = bisect_left(best, x)
+            if (after == len(best) or best[after][0] > x[1]) and (not after or best[after - 1][1] < x[0]):
+                insort(best, x)
         return best
 
 
@@ -72,24 +76,20 @@ def find_licences(docs: DataFrame, texts: Mapping[str, Sequence[str]] = LICENCE_
     """One row per licence passage of a document: ``doc_id``, ``licence``, ``dice``, and its place
     as ``first_word`` and ``n_words``, counting words of letters and digits.
 
-    Null texts have none. Of overlapping matches, the most similar counts, then the longest.
+    Null texts have none, repeated rows have theirs each, and an empty table gives no rows. Of
+    overlapping matches, the most similar counts, then the longest.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Templates(texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = shared.value
-        shortest = min(templates.lengths) * least / (2 - least)
         for batch in text_chunks(batches):
             words = split_words(batch["text"], LETTERS)
             at, pairs = _pairs(words)
-            known = templates.known(pairs)
-            apart = np.flatnonzero((np.diff(at[known]) > _GAP) | (np.diff(words.text[at[known]]) > 0)) + 1
             rows = []
-            for places in np.split(known, apart):
-                if len(places) >= shortest:
-                    text = words.text[at[places[0]]]
-                    for dice, start, size, name in templates.matches(pairs[places[0] : places[-1] + 1], least):
-                        rows.append((text, name, dice, at[places[0]] + start - words.first[text], size + 1))
+            for begin, end, dice, name in templates.matches(pairs, words.text[at], least):
+                text = words.text[at[begin]]
+                rows.append((text, name, dice, at[begin] - words.first[text], end - begin + 2))
             text, name, dice, first, size = zip(*rows, strict=True) if rows else [[]] * 5
             columns = [batch["doc_id"].take(pa.array(text, pa.int64())), pa.array(name, pa.string()), pa.array(dice, pa.float64()), pa.array(first, pa.int64()), pa.array(size, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "licence", "dice", "first_word", "n_words"])
