@@ -59,3 +59,18 @@ def test_a_shared_opening_is_no_leak_but_most_of_a_question_or_a_long_run_is(spa
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(11, 1), (12, 1), (13, 1), (14, 2), (16, 1)}
     assert {r.doc_id for r in without_leaks(docs, items).collect()} == {10, 15}
+
+
+def test_short_questions_are_found_as_a_whole(spark):
+    # Made-up questions; the last one is an everyday phrase.
+    items = [(1, "What is the capital city of France?"), (2, "Who wrote Don Quixote?"), (3, "of the town")]
+    texts = [
+        (10, "They asked: what is the capital city of France? Paris. What is the capital city of France?"),
+        (11, "What is the capital city of Spain, and who wrote Don Quixote"),
+        (12, "The capital city of France is the largest of the towns. Who wrote it?"),
+        (13, "The end of the town"),
+        (14, None),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.n_windows) for r in found} == {(10, 1, 2), (11, 2, 1)}

@@ -5,7 +5,8 @@ template words are hashed and joined with those of the benchmark. Where little b
 would be left of a window, its own words are hashed instead. A match may still be chance,
 so the values behind the placeholders are compared: where the question has one value twice,
 the document must, too. And a stock phrase is no leak: most of the question or a long run of its
-words has to be there. All of it is DataFrame expressions, so it runs inside the JVM.
+words has to be there. Questions shorter than a window are looked for as a whole, with their own
+words. All of it is DataFrame expressions, so it runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from wavelake.llm.graph import cut_lineage
 
 WINDOW, LITERALS = 8, 5
+#: Items of fewer words are everyday phrases, which give nothing away.
+LEAST_WORDS = 4
 #: A document gives an item away if it has this share of the item's words in place, or as many
 #: matching windows as a run of so many words has.
 LEAST_SHARE, LONG_RUN = 0.8, 24
@@ -108,13 +111,31 @@ def _in_line(column: str) -> Column:
     return F.concat(before, F.slice(column, F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("asked") + F.least(F.col("shift"), F.lit(0))))
 
 
+def _short_leaks(docs: DataFrame, items: DataFrame, width: int, least: int) -> DataFrame | None:
+    """``doc_id`` and ``item`` where a document has all words of an item of ``least`` up to ``width - 1``
+    words in a row, and how often as ``n_windows``; None if no item is that short."""
+    short = items.where(F.size("values").between(least, width - 1)).select("item", F.size("values").alias("n"), F.xxhash64("values").alias("whole"))
+    lengths = [r.n for r in short.select("n").distinct().collect()]  # below the width
+    if not lengths:
+        return None
+    plain = docs.select("doc_id", _plain(_values(F.col("text"))).alias("plain"))
+
+    def runs(n: int) -> Column:
+        starts = F.when(F.size("plain") >= n, F.sequence(F.lit(1), F.size("plain") - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(F.lit(n).alias("n"), F.xxhash64(F.slice("plain", i, n)).alias("whole")))
+
+    found = plain.select("doc_id", F.explode(F.concat(*map(runs, sorted(lengths)))).alias("run")).select("doc_id", "run.*")
+    return found.join(short, ["n", "whole"]).groupBy("doc_id", "item").agg(F.count("*").alias("n_windows"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, literals: int = LITERALS, share: float = LEAST_SHARE, long_run: int = LONG_RUN) -> DataFrame:
     """One row for each document and benchmark item that it gives away: it has ``share`` of the
     item's words, or a run of ``long_run`` words.
 
     ``n_windows`` windows match; of the ``n_slots`` placeholders in them, ``n_changed`` have
-    another value than in the benchmark. Null texts hold nothing and are in nothing. Items of
-    fewer than ``width`` words are too common in ordinary text to be looked for. Documents that
+    another value than in the benchmark. Null texts hold nothing and are in nothing. An item of
+    fewer than ``width`` words has to be there word for word, and one of fewer than
+    ``LEAST_WORDS`` is not looked for. Documents that
     share a ``doc_id`` are reported as one, and so are items; null ids are not reported.
     """
     items = cut_lineage(benchmark_items(benchmark))
@@ -141,6 +162,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, liter
         F.size(F.array_distinct(F.flatten(F.collect_set("in_place")))).alias("n_in_place"),
     )
     leaks = whole.where((F.col("n_in_place") >= share * F.col("n_words")) | (F.col("longest") > long_run - width))
+    leaks = leaks.select("doc_id", "item", "n_windows", "n_slots", "n_changed")
+    short = _short_leaks(docs, items, width, LEAST_WORDS)
+    if short is not None:
+        leaks = leaks.unionByName(short.withColumns({"n_slots": F.lit(0), "n_changed": F.lit(0)}))
     named = leaks.join(items.select("item", F.explode("item_ids").alias("item_id")), "item")
     return named.groupBy("doc_id", "item_id").agg(F.sum("n_windows").alias("n_windows"), F.max("n_slots").alias("n_slots"), F.max("n_changed").alias("n_changed"))
 
