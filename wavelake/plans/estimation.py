@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavelake import presets
+from wavelake.operators.design import Term, absent_terms, model_terms, variables
 from wavelake.plans import jobs
 
 Z_95 = 1.959964
 BRR_DENOMINATOR = presets.REPLICATES * (1 - presets.FAY_FACTOR) ** 2
 #: Scores are centred on about their mean before squaring, for precision.
 SCORE_CENTRE = 500.0
+#: Smallest eigenvalue of the normal equations, with terms of unit length, that has a single solution.
+SINGULAR = 1e-10
 
 
 def _weights_array(domain: str) -> F.Column:
@@ -33,17 +36,16 @@ def _weights_array(domain: str) -> F.Column:
     )
 
 
-def regression_sums(rows: DataFrame, groups: Sequence[str], outcome: str, predictors: Sequence[str], domain: str) -> DataFrame:
-    """Σ w·xᵢxⱼ and Σ w·xᵢy per (groups, i, replicate), x including the intercept."""
-    xs = [F.lit(1.0)] + [F.col(p).cast("double") for p in predictors]
-    complete = F.col(outcome).isNotNull()
-    for p in predictors:
-        complete = complete & F.col(p).isNotNull()
-    base = rows.where(complete).select(
-        *groups, "i", F.col(outcome).cast("double").alias("_y"), *[x.alias(f"_x{j}") for j, x in enumerate(xs)], F.posexplode(_weights_array(domain)).alias("replicate", "_w")
+def regression_sums(rows: DataFrame, groups: Sequence[str], outcome: str, predictors: Sequence[str], terms: Sequence[Term], domain: str) -> DataFrame:
+    """Σ w·xᵢxⱼ and Σ w·xᵢy per (groups, i, replicate), x being the intercept and the ``terms`` of the
+    predictors. ``absent`` lists the terms whose levels the group does not have."""
+    levels = [j for j, t in enumerate(terms, 1) if t.has_levels is not None]
+    base = rows.dropna(subset=[outcome, *variables(predictors)]).select(
+        *groups, "i", F.col(outcome).cast("double").alias("_y"), F.lit(1.0).alias("_x0"), *[t.value.alias(f"_x{j}") for j, t in enumerate(terms, 1)],
+        *[terms[j - 1].has_levels.alias(f"_has{j}") for j in levels], F.posexplode(_weights_array(domain)).alias("replicate", "_w")
     ).where(F.col("_w").isNotNull())
-    k = len(xs)
-    aggs = [F.count(F.lit(1)).alias("n")]
+    k = len(terms) + 1
+    aggs = [F.count(F.lit(1)).alias("n"), absent_terms(terms, lambda j: F.bool_or(f"_has{j}"))]
     for a in range(k):
         for b in range(a, k):
             aggs.append(F.sum(F.col("_w") * F.col(f"_x{a}") * F.col(f"_x{b}")).alias(f"_xx{a}_{b}"))
@@ -91,10 +93,13 @@ def solve_sums(sums: DataFrame, groups: Sequence[str], terms: Sequence[str]) ->
                 xty[:, a] = pdf[f"_xy{a}"].to_numpy(dtype=float)
                 for b in range(a, k):
                     xtx[:, a, b] = xtx[:, b, a] = pdf[f"_xx{a}_{b}"].to_numpy(dtype=float)
-            ok = np.linalg.matrix_rank(xtx) == k
+            # Terms of unit length, so that one tolerance fits all units and weights.
+            size = np.sqrt(np.einsum("rkk->rk", xtx))
+            ok = np.isfinite(size).all(axis=1) & (size > 0).all(axis=1)
+            scaled = xtx[ok] / (size[ok][:, :, None] * size[ok][:, None, :])
+            ok[ok] = regular = np.linalg.eigvalsh(scaled)[:, 0] > SINGULAR
             beta = np.full((rows, k), np.nan)
-            if ok.any():
-                beta[ok] = np.linalg.solve(xtx[ok], xty[ok][..., None])[..., 0]
+            beta[ok] = np.linalg.solve(scaled[regular], (xty[ok] / size[ok])[..., None])[..., 0] / size[ok]
             out = pd.DataFrame({g: np.repeat(pdf[g].to_numpy(), k) for g in groups})
             out["i"] = np.repeat(pdf["i"].to_numpy(dtype=int), k)
             out["replicate"] = np.repeat(pdf["replicate"].to_numpy(dtype=int), k)
@@ -107,9 +112,22 @@ def solve_sums(sums: DataFrame, groups: Sequence[str], terms: Sequence[str]) ->
     return sums.mapInPandas(solve, schema)
 
 
+def solve_present(sums: DataFrame, groups: Sequence[str], terms: Sequence[str]) -> DataFrame:
+    """``solve_sums`` without the ``absent`` terms of each row; ``n_terms`` counts those that are left."""
+    # An absent term has only zeros, so with 1 on its diagonal it leaves the others as they are.
+    diagonal = {f"_xx{j}_{j}": F.when(F.array_contains("absent", t), 1.0).otherwise(F.col(f"_xx{j}_{j}")) for j, t in enumerate(terms)}
+    ready = sums.withColumns(diagonal | {"n_terms": len(terms) - F.size("absent"), "absent": F.array_join("absent", "\n")})
+    fits = solve_sums(ready, [*groups, "n_terms", "absent"], terms)
+    return fits.where(~F.array_contains(F.split("absent", "\n"), F.col("term"))).drop("absent")
+
+
 def replicate_fits(rows: DataFrame, groups: Sequence[str], outcome: str, predictors: Sequence[str], domain: str) -> DataFrame:
-    sums = regression_sums(rows, groups, outcome, predictors, domain)
-    return solve_sums(sums, groups, ["intercept", *predictors])
+    """Coefficients per group, imputation and weight set. Predictors may be categories, and products
+    such as ``"escs * sex"``; a level that a group does not have gives it no term."""
+    terms = model_terms(rows, predictors, presets.FIRST_LEVELS)
+    names = ["intercept", *[t.name for t in terms]]
+    sums = regression_sums(rows, groups, outcome, predictors, terms, domain)
+    return solve_present(sums, groups, names).drop("n_terms")
 
 
 def pool(fits: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -245,3 +245,6 @@ IMPUTATION_COVARIATES = (
 )
 CATEGORICAL_COVARIATES = ("sex", "immigrant_generation", "mothers_isced", "fathers_isced")
 BOOLEAN_COVARIATES = ("speaks_test_language_at_home",)
+
+# Levels that regressions compare the others with.
+FIRST_LEVELS = {"sex": "Female", "immigrant_generation": "Native"}
