@@ -103,3 +103,16 @@ def test_ranks_and_their_ranges(spark):
     got = score_reports.ranked(spark.createDataFrame(rows, "cycle int, scale string, area string, estimate double, se double"))
     found = {(r.cycle, r.area): (r.countries, r.position, r.best_position, r.worst_position) for r in got.collect()}
     assert found == {(2018, "A"): (4, 1, 1, 3), (2018, "B"): (4, 2, 1, 3), (2018, "C"): (4, 2, 1, 3), (2018, "D"): (4, 4, 4, 4), (2022, "A"): (1, 1, 1, 1)}
+
+
+def test_score_changes_split_into_composition_and_performance(spark):
+    # Made-up students: natives score 500 then 520, others 400 both times; their share goes from 1/4 to 1/2.
+    native, other, late = ("Native", True, "ISCED 3"), ("First-Generation", None, "ISCED 3"), ("Native", False, None)
+    rows = [(2003, "A", *native, 3.0, 500.0), (2003, "A", *other, 1.0, 400.0), (2009, "A", *native, 1.0, 510.0), (2009, "A", *native, 1.0, 530.0)]
+    rows += [(2009, "A", *other, 2.0, 400.0), (2009, "A", *late, 1.0, 900.0), (2006, "A", *native, 0.0, 1.0), (2003, "B", *native, 1.0, 1.0), (2006, "B", *late, 1.0, 2.0), (2000, "A", *native, 1.0, 1.0)]
+    wide = spark.createDataFrame(rows, "cycle int, country string, immigrant_generation string, speaks_test_language_at_home boolean, highest_isced string, w_math_student_final double, y double")
+    wide = wide.select("*", *[F.when(F.lit(k < 3), F.col("y") + k - 2).alias(f"pv{k}math") for k in range(1, 11)]).withColumn("pv1math", F.col("y") + 1).withColumn("pv2math", F.col("y") - 1)
+    catalog = spark.createDataFrame([(c, "math", c > 2000) for c in (2000, 2003, 2006, 2009)], "cycle int, scale string, is_linked boolean")
+    got = {(r.country, r.cycle): r[3:] for r in score_reports.change_parts(wide, catalog, ["math"]).collect()}
+    assert set(got) == {("A", 2009), ("B", 2006)} and got["B", 2006] == (2003, None, None, None, 0.0)
+    assert np.allclose(got["A", 2009], (2003, 460 - 475, -0.25 * 510 + 0.25 * 400, 0.625 * 20, 0.8))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavelake import presets
@@ -21,6 +21,8 @@ GAPS = {
     "immigrant_generation": "immigrant_generation = 'Native'",
     "speaks_test_language_at_home": "speaks_test_language_at_home",
 }
+#: Students with equal values here are of one group when score changes are explained.
+BACKGROUND = ("immigrant_generation", "speaks_test_language_at_home", "highest_isced")
 ADJUSTED_FOR = ("escs * sex", "immigrant_generation", "speaks_test_language_at_home")
 
 
@@ -70,6 +72,41 @@ def adjusted_score_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return adjusted_gaps(jobs.survey(spark, folder).wide)
 
 
+def change_parts(wide: DataFrame, catalog: DataFrame, domains: Sequence[str] = presets.DOMAINS) -> DataFrame:
+    """Each country's score change since its last comparable cycle, split in two: ``composition`` is
+    due to other shares of the groups of ``BACKGROUND``, ``performance`` to other scores within them.
+
+    Only groups with students in both cycles are compared; ``compared_share`` is their share of the later
+    one, and if it is 0 the other figures are NULL. Students are summed by group first, so all that
+    follows has one row per country, cycle and group.
+    """
+    draws = lambda d: F.array_compact(scores_of(d))
+    mean = lambda d: F.try_divide(F.aggregate(draws(d), F.lit(0.0), lambda total, y: total + y), F.size(draws(d)))
+    scores = F.array(*[F.struct(F.lit(d).alias("domain"), mean(d).alias("y"), F.col(f"w_{d}_student_final").cast("double").alias("w")) for d in domains])
+    students = wide.where("country IS NOT NULL").select("cycle", "country", F.struct(*BACKGROUND).alias("cell"), F.inline(scores)).where("y IS NOT NULL AND w > 0")
+    linked = catalog.where("is_linked").select("cycle", F.col("scale").alias("domain")).distinct()
+    cells = students.groupBy("country", "domain", "cycle", "cell").agg(F.sum("w").alias("w"), F.sum(F.col("w") * F.col("y")).alias("wy")).join(linked, ["domain", "cycle"])
+    areas = cells.groupBy("country", "domain", "cycle").agg(F.collect_list(F.struct("cell", "w", (F.col("wy") / F.col("w")).alias("q"))).alias("cells"))
+    before = F.lag(F.struct("cycle", "cells")).over(Window.partitionBy("country", "domain").orderBy("cycle"))
+    pairs = areas.withColumn("before", before).where("before IS NOT NULL")
+    keys = ["country", "domain", "cycle", "previous_cycle"]
+    sides = [pairs.select("country", "domain", "cycle", F.col("before.cycle").alias("previous_cycle"), F.lit(side).alias("side"), F.inline(c)) for side, c in enumerate(("before.cells", "cells"))]
+    of = lambda c, side: F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{c}{side}")
+    both = sides[0].unionByName(sides[1]).groupBy(*keys, "cell").agg(*[of(c, side) for c in ("w", "q") for side in (0, 1)])
+    compared = F.col("w0").isNotNull() & F.col("w1").isNotNull()
+    total = lambda side: F.sum(F.when(compared, F.col(f"w{side}"))).over(Window.partitionBy(*keys))
+    shares = both.withColumns({"p0": F.when(compared, F.col("w0") / total(0)), "p1": F.when(compared, F.col("w1") / total(1))})
+    return shares.groupBy(*keys).agg(
+        F.expr("sum(p1 * q1) - sum(p0 * q0)").alias("change"), F.expr("sum((p1 - p0) * (q1 + q0) / 2)").alias("composition"),
+        F.expr("sum((p1 + p0) * (q1 - q0) / 2)").alias("performance"), (F.coalesce(F.sum(F.when(compared, F.col("w1"))), F.lit(0.0)) / F.sum("w1")).alias("compared_share"),
+    )
+
+
+def trend_composition(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each country's score change comes from a changed student population."""
+    return change_parts(jobs.survey(spark, folder).wide, jobs.domain_catalog(spark, folder))
+
+
 def ranked(means: DataFrame) -> DataFrame:
     """Position of each area by mean score in its cycle and scale, and the range of positions that the
     standard errors allow. ``means`` has one row per area, cycle and scale, so an area is compared with
