@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wavelake.operators.percentiles import percentile_statistics
 from wavelake.plans import estimation, score_reports
 
 GENERATIONS = ("Native", "First-Generation", "Second-Generation")
@@ -116,3 +117,19 @@ def test_score_changes_split_into_composition_and_performance(spark):
     got = {(r.country, r.cycle): r[3:] for r in score_reports.change_parts(wide, catalog, ["math"]).collect()}
     assert set(got) == {("A", 2009), ("B", 2006)} and got["B", 2006] == (2003, None, None, None, 0.0)
     assert np.allclose(got["A", 2009], (2003, 460 - 475, -0.25 * 510 + 0.25 * 400, 0.625 * 20, 0.8))
+
+
+def test_percentiles_equal_those_of_sorted_students(spark, students):
+    no_fourth_draw = [(*s[:1], "D", *s[2:6], [*s[6][:3], None, s[6][4]], s[7]) for s in students[:30]]
+    got = {(r.country, r.measure): r for r in percentile_statistics(_wide(spark, students + no_fourth_draw), ["math"], (10, 50, 90)).collect()}
+    assert len(got) == 16 and all(got["D", m].estimate is None and got["D", m].n_students == 30 for m in ("p10", "p50", "p90", "p90-p10"))
+    for country in "ABC":
+        theta = {p: np.empty((5, 81)) for p in (10, 50, 90)}
+        for k in range(5):
+            mine = sorted((s[6][k], s[7]) for s in students if s[1] == country and s[6][k] is not None)
+            y, w = np.array([m[0] for m in mine]), np.cumsum([m[1] for m in mine], axis=0)
+            for p in theta:
+                theta[p][k] = y[(w < w[-1] * p / 100).sum(axis=0)]
+        for name, values in {**{f"p{p}": t for p, t in theta.items()}, "p90-p10": theta[90] - theta[10]}.items():
+            r = got[country, name]
+            assert np.allclose((r.estimate, r.sampling_variance, r.imputation_variance), _pooled(values)) and r.n_students == 120

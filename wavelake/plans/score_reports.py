@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wavelake import presets
 from wavelake.operators.design import model_terms, variables
 from wavelake.operators.draws import draw_statistics, draw_sums, scores_of, weights_of
+from wavelake.operators.percentiles import percentile_statistics
 from wavelake.plans import estimation, jobs
 
 #: For each gap, the condition of its first group; students with a value outside it are in the second.
@@ -107,6 +108,11 @@ def trend_composition(spark: SparkSession, folder: str) -> DataFrame:
     return change_parts(jobs.survey(spark, folder).wide, jobs.domain_catalog(spark, folder))
 
 
+def score_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How far weak and strong students lie apart, per cycle, country and domain."""
+    return percentile_statistics(jobs.survey(spark, folder).wide, presets.DOMAINS, (10, 25, 50, 75, 90))
+
+
 def ranked(means: DataFrame) -> DataFrame:
     """Position of each area by mean score in its cycle and scale, and the range of positions that the
     standard errors allow. ``means`` has one row per area, cycle and scale, so an area is compared with
