@@ -85,3 +85,21 @@ def test_share_of_variance_between_schools(spark):
     assert (got["A"].schools, got["A"].n_students) == (2, 60)
     assert (got["B"].between_variance, got["B"].between_share, got["B"].total_variance) == (0, 0, 400)
     assert (got["C"].total_variance, got["C"].between_share) == (0, None)
+
+
+def test_score_sums_match_a_plain_computation(spark):
+    # Made-up students; some lack a score, a weight or a country.
+    rng = np.random.default_rng(3)
+    scores, weights = [f"pv{k}math" for k in range(1, 11)], ["w_math_student_final", *[f"w_math_student_r{r}" for r in range(1, 81)]]
+    rows = [(2000 + 3 * (n % 2), ("A", None)[n % 3 == 0], *[None if rng.random() < 0.3 else float(rng.integers(1, 600)) for _ in range(91)]) for n in range(40)]
+    wide = spark.createDataFrame(rows, "cycle int, country string, " + ", ".join(f"{c} double" for c in (*scores, *weights))).repartition(3)
+    sums = estimation.score_sums(wide, "country", [{"scale": "math", "domain": "math"}])
+    assert "MapInArrow" in sums._jdf.queryExecution().executedPlan().toString()  # students are summed before anything is shuffled
+    got = {(x.cycle, x.area, x.k): x for x in sums.collect()}
+    assert len(got) == 40
+    for (cycle, area, k), found in got.items():
+        own = [x for x in rows if x[:2] == (cycle, area) and x[1 + k] is not None]
+        assert found.scale == "math" and found._n == sum(x[12] is not None for x in own)
+        for r in range(81):
+            assert np.isclose(found[f"_sx{r}"], sum(x[1 + k] * x[12 + r] for x in own if x[12 + r] is not None))
+            assert np.isclose(found[f"_sw{r}"], sum(x[12 + r] for x in own if x[12 + r] is not None))

@@ -10,10 +10,11 @@ replicates) and Rubin's rules for combining imputations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -191,36 +192,52 @@ def math_escs_gradient(spark: SparkSession, folder: str) -> DataFrame:
     return pooled.select("cycle", "country", "m", F.col("estimate").alias("slope"), "se", "ci_low", "ci_high")
 
 
+def score_sums(wide: DataFrame, level: str, scales: Sequence[Mapping]) -> DataFrame:
+    """Per cycle, area, scale and draw ``k``: Σ w·score and Σ w for the final and each replicate weight r,
+    as ``_sx{r}`` and ``_sw{r}``, and the students with a score and a final weight, as ``_n``.
+
+    A task multiplies the matrix of its students' scores by that of their weights, so it returns one row
+    per area and draw, and these are all that is shuffled.
+    """
+    sets = range(presets.REPLICATES + 1)
+    weights = {d: [f"w_{d}_student_final", *[f"w_{d}_student_r{r}" for r in sets[1:]]] for d in {sc["domain"] for sc in scales}}
+    draws = {d: [(sc["scale"], k) for sc in scales if sc["domain"] == d for k in range(1, presets.MAX_PLAUSIBLE_VALUES + 1)] for d in weights}
+    needed = [*[w for d in weights for w in weights[d]], *[f"pv{k}{scale}" for d in draws for scale, k in draws[d]]]
+    rows = wide.select("cycle", F.col(level).alias("area"), *[F.col(c).cast("double") for c in dict.fromkeys(needed)])
+    sums = [f"{name}{r}" for name in ("_sx", "_sw") for r in sets]
+    schema = "cycle int, area string, scale string, k int, _n long, " + ", ".join(f"{c} double" for c in sums)
+
+    def matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Values with 0 for NULL, and where there are values."""
+        found = [batch.column(c) for c in columns]
+        return np.column_stack([c.fill_null(0.0).to_numpy(zero_copy_only=False) for c in found]), np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in found])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            areas = pd.DataFrame({"cycle": batch.column("cycle").to_pandas(), "area": batch.column("area").to_pandas()}).groupby(["cycle", "area"], dropna=False, sort=False).indices
+            for d in weights:
+                (w, weighted), (y, scored) = matrix(batch, weights[d]), matrix(batch, [f"pv{k}{scale}" for scale, k in draws[d]])
+                for (cycle, area), at in areas.items():
+                    own = scored[at].astype(float)
+                    found = np.hstack([own.sum(axis=0)[:, None], own.T @ weighted[at, :1], y[at].T @ w[at], own.T @ w[at]])
+                    key = (int(cycle), area if isinstance(area, str) else None, d)
+                    total[key] = total[key] + found if key in total else found
+        for (cycle, area, d), found in total.items():
+            there = np.flatnonzero(found[:, 0])
+            keys = [pa.array([cycle] * len(there), pa.int32()), pa.array([area] * len(there), pa.string()), pa.array([draws[d][j][0] for j in there], pa.string()), pa.array([draws[d][j][1] for j in there], pa.int32())]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(found[there, 1].astype(np.int64)), *[pa.array(c) for c in found[there, 2:].T]], names=["cycle", "area", "scale", "k", "_n", *sums])
+
+    return rows.mapInArrow(add_up, schema).groupBy("cycle", "area", "scale", "k").agg(*[F.sum(c).alias(c) for c in ("_n", *sums)])
+
+
 def country_mean_scores(spark: SparkSession, folder: str, level: str = "country") -> DataFrame:
     """Mean score per cycle, area and scale over plausible values, with BRR and between-draw variance.
 
-    The wide rows are stacked to one row per (student, scale, draw) inside the scan's
-    pipeline; per (cycle, area, scale, draw) one aggregation sums w·pv and w for the
-    final and all 80 replicate weights of the scale's domain. Expressions are built as
-    SQL text, which keeps planning of the 160-odd aggregates cheap.
+    Expressions are built as SQL text, which keeps planning cheap.
     """
     s = jobs.survey(spark, folder)
-    scales = jobs.harmonize.scale_rows(s.lookups)
-    draws = ", ".join(
-        f"named_struct('scale', '{sc['scale']}', 'domain', '{sc['domain']}', 'k', {k}, 'pv', `pv{k}{sc['scale']}`)"
-        for sc in scales
-        for k in range(1, presets.MAX_PLAUSIBLE_VALUES + 1)
-    )
-    weights = [c for c in s.wide.columns if c.startswith("w_")]
-    stacked = s.wide.selectExpr("cycle", f"`{level}` AS area", *[f"`{w}`" for w in weights], f"inline(array({draws}))").where("pv IS NOT NULL")
-
-    def weight(r: int) -> str:
-        name = "final" if r == 0 else f"r{r}"
-        branches = " ".join(f"WHEN domain = '{d}' THEN w_{d}_student_{name}" for d in presets.DOMAINS)
-        return f"CASE {branches} END"
-
-    aggs = []
-    for r in range(presets.REPLICATES + 1):
-        w = weight(r)
-        aggs.append(f"sum(({w}) * pv) AS _sx{r}")
-        aggs.append(f"sum({w}) AS _sw{r}")
-    aggs.append(f"sum(CASE WHEN ({weight(0)}) IS NOT NULL THEN 1 END) AS _n")
-    per_k = stacked.groupBy("cycle", "area", "scale", "k").agg(*[F.expr(a) for a in aggs])
+    per_k = score_sums(s.wide, level, jobs.harmonize.scale_rows(s.lookups))
     theta = [f"try_divide(_sx{r}, _sw{r})" for r in range(presets.REPLICATES + 1)]
     ss = " + ".join(f"pow({t} - {theta[0]}, 2)" for t in theta[1:])
     per_k = per_k.selectExpr(
