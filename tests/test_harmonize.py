@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from wavelake.plans import jobs
+from wavelake.plans import harmonize, jobs
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -68,3 +68,12 @@ def test_population_sample_rows_match_areas(spark, folder):
     pop = jobs.population_sample(spark, folder)
     areas = jobs.add_parent_rows(spark, folder)
     assert pop.count() == areas.count()
+
+
+def test_measures_are_joined_and_stored_without_sorting_them(spark, small):
+    s = jobs.survey(spark, small)
+    students = harmonize.harmonize_students(spark, small, s.lookups, base=harmonize.one_per_student(s.records))
+    plan = harmonize.attach_measures(spark, small, s.lookups, students)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [_delivery" in plan and "SortMergeJoin [_delivery" not in plan
+    stored = spark.read.parquet(s.built_path("wide"))
+    assert not any("cycle=" in file for file in stored.inputFiles())
