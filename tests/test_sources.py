@@ -7,6 +7,7 @@ import random
 
 from wavelake.plans.layouts import Survey, scratch_path
 from wavelake.sources.tables import read_table
+from wavelake.sources.waves import record_digest_sql
 from wavelake.streaming.deliveries import land_deliveries, land_files, versioned_records
 
 
@@ -52,3 +53,11 @@ def test_changed_source_is_read_anew(spark, tmp_path):
     assert Survey.open(spark, str(tmp_path)) is first
     write([("ARB", "League", 1990, None), ("BEL", "League of towns", 1995, 2001)])
     assert Survey.open(spark, str(tmp_path)).fingerprint != first.fingerprint
+
+
+def test_records_have_the_same_digest_only_if_all_values_are_equal(spark):
+    # Made-up records; the sign of a zero makes no difference.
+    rows = [("a", None, 0.0, 1.0), ("a", None, -0.0, 1.0), (None, "a", 0.0, 1.0), ("a", None, None, 1.0), ("a", "", 0.0, 1.0), ("a", None, 1.0, 0.0)]
+    records = spark.createDataFrame(rows, "school string, student string, score double, weight double")
+    first, repeated, *others = [r.digest for r in records.selectExpr(f"{record_digest_sql(records)} AS digest").collect()]
+    assert first == repeated and len({first, *others}) == 5
