@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from wavelake.operators import impute, mice
+from wavelake.plans import imputation, jobs
 
 
 def _made_up_group(seed: int = 0, n: int = 120) -> pd.DataFrame:
@@ -195,3 +196,11 @@ def test_donor_draws_match_brute_force_quantiles(spark):
         h = (len(arr) - 1) * us[row["student_uid"]]
         lo, hi = int(np.floor(h)), int(np.ceil(h))
         assert abs(row["x_drawn"] - (arr[lo] + (h - lo) * (arr[hi] - arr[lo]))) < 1e-9
+
+
+def test_replicate_weights_are_those_of_the_student_and_not_stored_for_each_draw(spark, small):
+    s = jobs.survey(spark, small)
+    assert not [c for c in s.keyed_imputed.columns if c.startswith("w_student_r")]
+    whole = imputation.with_replicate_weights(s.keyed_imputed, s.keyed_wide).select("record_key", "w_student_r1", "w_student_r80")
+    own = s.keyed_wide.select("record_key", "w_literacy_student_r1", "w_literacy_student_r80")
+    assert whole.count() == s.long.count() and whole.distinct().exceptAll(own).isEmpty()

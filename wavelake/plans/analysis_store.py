@@ -34,6 +34,6 @@ def analysis_store(spark: SparkSession, folder: str, path: str | None = None) ->
     """Store what analyses of students combine, and read back their scores, status, weight and school."""
     s = jobs.survey(spark, folder)
     path = path or s.layout_path("analysis_store")
-    store_analysis_tables(s.wide, s.imputed, path)
+    store_analysis_tables(s.wide, s.keyed_imputed.drop("record_key"), path)
     rows = students_with_weights_and_schools(spark, path)
     return rows.select(KEY, "i", "math", "escs", "w_math_student_final", "school_students", "school_mean_escs")

@@ -172,7 +172,7 @@ def pool(fits: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _imputed_with_weights(spark: SparkSession, folder: str, domain: str) -> DataFrame:
     s = jobs.survey(spark, folder)
     weights = s.keyed_wide.select("record_key", f"w_{domain}_student_final", *[f"w_{domain}_student_r{r}" for r in range(1, presets.REPLICATES + 1)])
-    return s.keyed_imputed.drop("w_student_final", *[f"w_student_r{r}" for r in range(1, presets.REPLICATES + 1)], "f").join(weights, "record_key")
+    return s.keyed_imputed.drop("w_student_final", "f").join(weights, "record_key")
 
 
 def replicate_regression(spark: SparkSession, folder: str, outcome: str = "math", predictors: Sequence[str] = ("escs",), domain: str = "math", groups: Sequence[str] = ("cycle", "country")) -> DataFrame:
