@@ -62,3 +62,19 @@ def test_delta_encoding_in_footers(spark):
     assert "DELTA_BYTE_ARRAY" in enc["student_uid"] and "DELTA_BINARY_PACKED" in enc["i"]
     assert "DICTIONARY" not in enc["student_uid"]
     assert_same_rows(spark.read.parquet(path).select(*df.columns).collect(), df.collect())
+
+
+def test_wide_rows_make_more_files(spark, monkeypatch):
+    # 20 rows of 5 columns in each folder, where a file may have 50 values.
+    monkeypatch.setattr(writers, "TASK_VALUES", 50)
+    df = _frame(spark)
+    path = tempfile.mkdtemp(prefix="wl-wide-") + "/out"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else small files are joined again
+    try:
+        for write in (writers.write_partitioned, writers.overwrite_partitions):
+            write(df, path)
+            back = spark.read.parquet(path)
+            assert_same_rows(back.select(*df.columns).collect(), df.collect())
+            assert len(back.inputFiles()) > 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
