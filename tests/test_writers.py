@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from wavelake.plans import layouts
 from wavelake.plans.publishing import overwrite_partitions
 from wavelake.sinks import writers
 from wavelake.sources.tables import read_csv
@@ -78,3 +79,11 @@ def test_wide_rows_make_more_files(spark, monkeypatch):
             assert len(back.inputFiles()) > 3
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_scores_are_stored_without_dictionaries(spark):
+    df = _frame(spark)
+    path = tempfile.mkdtemp(prefix="wl-plain-") + "/out"
+    assert_same_rows(layouts.materialize(spark, path, lambda: df).collect(), df.collect())
+    by_dictionary = {r["column"]: "DICTIONARY" in r["encodings"] for r in writers.footer_encodings(spark, path).collect()}
+    assert by_dictionary["country"] and not by_dictionary["escs"]
