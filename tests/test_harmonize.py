@@ -77,3 +77,11 @@ def test_measures_are_joined_and_stored_without_sorting_them(spark, small):
     assert "ShuffledHashJoin [_delivery" in plan and "SortMergeJoin [_delivery" not in plan
     stored = spark.read.parquet(s.built_path("wide"))
     assert not any("cycle=" in file for file in stored.inputFiles())
+
+
+def test_measured_students_are_those_of_the_wide_layout(spark, folder):
+    s = jobs.survey(spark, folder)
+    columns = ["record_key", "student_uid", "escs", "f_math", "pv1math", "pv10math", "w_math_student_final", "w_science_student_r80"]
+    some, whole = s.measured_students(["math"]), s.keyed_wide.select(columns)
+    assert "pv1science" not in some.columns
+    assert some.select(columns).exceptAll(whole).isEmpty() and whole.exceptAll(some.select(columns)).isEmpty()

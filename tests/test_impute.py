@@ -204,3 +204,9 @@ def test_replicate_weights_are_those_of_the_student_and_not_stored_for_each_draw
     whole = imputation.with_replicate_weights(s.keyed_imputed, s.keyed_wide).select("record_key", "w_student_r1", "w_student_r80")
     own = s.keyed_wide.select("record_key", "w_literacy_student_r1", "w_literacy_student_r80")
     assert whole.count() == s.long.count() and whole.distinct().exceptAll(own).isEmpty()
+
+
+def test_imputation_needs_no_stored_wide_rows(spark, small):
+    s = jobs.survey(spark, small)
+    read = [*imputation._model_rows(s).inputFiles(), *imputation.plan_table(s).inputFiles()]
+    assert read and not any("/wide/" in file for file in read)
